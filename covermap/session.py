@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-OUTPUT_DIR_KEY = "covermap.output.dir"
+OUTPUT_DIR_KEY = "spark.covermap.outputDir"
 
 
 def build_session(master: str | None = None, app_name: str = "covermap",
@@ -64,7 +64,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written tables: ``covermap.output.dir`` if set, else under the
+    """Folder for a job's written tables: ``spark.covermap.outputDir`` if set, else under the
     checkpoint folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
