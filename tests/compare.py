@@ -54,14 +54,45 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def compare(df, tables_dir: str, sql: str, digits: int = 6) -> tuple[bool, str]:
+def _split(row):
+    exact, approx = [], []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            approx.append(v)
+            exact.append("~")
+        else:
+            exact.append(normalize(v))
+    return tuple(exact), approx
+
+
+def _close(a: list[float], b: list[float], rel: float, abs_tol: float) -> bool:
+    return all(math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol) for x, y in zip(a, b))
+
+
+def same_rows(left, right, rel: float = 1e-9, abs_tol: float = 1e-7) -> tuple[bool, str]:
+    """Multiset equality of rows, floats compared with a tolerance (engines may sum in a
+    different order)."""
+    if len(left) != len(right):
+        return False, f"{len(left)} vs {len(right)} rows"
+    groups: dict = {}
+    for row in left:
+        key, approx = _split(row)
+        groups.setdefault(key, [[], []])[0].append(approx)
+    for row in right:
+        key, approx = _split(row)
+        groups.setdefault(key, [[], []])[1].append(approx)
+    for key, (a, b) in groups.items():
+        if len(a) != len(b):
+            return False, f"group {key}: {len(a)} vs {len(b)} rows"
+        a, b = sorted(a), sorted(b)
+        if not all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)):
+            return False, f"group {key}: values {a[:2]} vs {b[:2]}"
+    return True, f"{len(left)} rows match"
+
+
+def compare(df, tables_dir: str, sql: str) -> tuple[bool, str]:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     if s_cols != d_cols:
         return False, f"columns differ: {s_cols} vs {d_cols}"
-    a, b = row_counter(s_rows, digits), row_counter(d_rows, digits)
-    if a == b:
-        return True, f"{len(s_rows)} rows match"
-    only_s = list((a - b).elements())[:3]
-    only_d = list((b - a).elements())[:3]
-    return False, f"{len(s_rows)} vs {len(d_rows)} rows; spark-only {only_s}; duckdb-only {only_d}"
+    return same_rows(s_rows, d_rows)
