@@ -136,42 +136,34 @@ def codominant_species(records: DataFrame, registry: DataFrame,
     """All (row, species) pairs tied for the top non-zero cover at each located site and
     display month, with the tie count, the tie position (species order, then record_id) and
     map coordinates moved apart for two to four ties. A site-month with no non-zero cover
-    keeps only its first pair (first species, lowest record_id) with a null cover."""
+    keeps only its first pair (first species, lowest record_id) with a null cover.
+
+    One hash aggregate per site-month (top cover, total, lowest record_id) is joined back to
+    the rows once; the window that numbers ties only sees the kept pairs.
+    """
     rows = labelled_sites(records, registry, species)
     row_top = F.greatest(*[F.when(F.col(s) != 0, F.col(s)) for s in species])
-    first = F.struct(F.col("record_id"), F.col("survey_number"), F.col("x"), F.col("y"))
     groups = rows.groupBy(*GROUP).agg(
         F.max(row_top).alias("top"),
         F.sum(_row_total(species)).alias("total_cover"),
-        F.min(first).alias("first"),
+        F.min("record_id").alias("first_rid"),
     )
-    leaders = groups.filter(F.col("top").isNotNull()).select(*GROUP, "top", "total_cover")
-    pairs = unpivot_cover(join_on(rows, leaders, GROUP),
-                          GROUP + ["record_id", "survey_number", "x", "y", "top", "total_cover"], species)
-    tied = pairs.filter(F.col("cover") == F.col("top"))
+    joined = join_on(rows, groups, GROUP)
+    keep = GROUP + ["record_id", "survey_number", "x", "y", "top", "total_cover", "first_rid"]
+    pairs = unpivot_cover(joined, keep, species)
+    bare_first = F.col("top").isNull() & (F.col("record_id") == F.col("first_rid")) & (F.col("species_ord") == 0)
+    kept = pairs.filter((F.col("cover") == F.col("top")) | bare_first).withColumn(
+        "cover", F.when(F.col("top").isNotNull(), F.col("cover")))
     ordered = Window.partitionBy(*GROUP).orderBy("species_ord", "record_id")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tied = tied.withColumn("tie_pos", F.row_number().over(ordered)).withColumn(
+    kept = kept.withColumn("tie_pos", F.row_number().over(ordered)).withColumn(
         "n_tied", F.count(F.lit(1)).over(whole))
     new_x, new_y = tie_offsets(F.col("x"), F.col("y"), F.col("n_tied"), F.col("tie_pos"))
-    tied_out = tied.select(
+    return kept.select(
         *GROUP, "survey_number", "record_id", "species", "cover", "total_cover",
         new_x.alias("x"), new_y.alias("y"), F.col("n_tied").cast("long").alias("n_tied"),
         F.col("tie_pos").cast("int").alias("tie_pos"),
     )
-    bare = groups.filter(F.col("top").isNull()).select(
-        *GROUP,
-        F.col("first.survey_number").alias("survey_number"),
-        F.col("first.record_id").alias("record_id"),
-        F.lit(species[0]).alias("species"),
-        F.lit(None).cast("double").alias("cover"),
-        "total_cover",
-        F.col("first.x").alias("x"),
-        F.col("first.y").alias("y"),
-        F.lit(1).cast("long").alias("n_tied"),
-        F.lit(1).cast("int").alias("tie_pos"),
-    )
-    return tied_out.unionByName(bare)
 
 
 def top_species_per_site(records: DataFrame, registry: DataFrame, depth: int = 3,
