@@ -19,9 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermap.config import TRACKED_SPECIES
+from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
-from covermap.operators import clean, ranking, summary
+from covermap.operators import clean, ranking, reshape, summary
 from covermap.session import checkpoint_dir
 from covermap.sources import tables, workbooks
 
@@ -95,25 +95,90 @@ def _recompute_keys(batch: DataFrame, landed: str, out: str, keys: list[str],
      .partitionBy(*keys).parquet(out))
 
 
-def streaming_species_summary(spark: SparkSession, source: str, registry: DataFrame, landed: str, out: str,
+def merge_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the stored rows of the keys in ``batch`` with the batch rows (update-mode
+    output carries each group's full current values, so repeating a batch writes the same
+    table). For small keyed tables (bounded by regions x surveys or days)."""
+    spark = batch.sparkSession
+    merged = batch
+    if _exists(spark, path):
+        stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
+        updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = stored[k].eqNullSafe(updated[f"__{k}"])
+            cond = c if cond is None else cond & c
+        merged = stored.join(updated, cond, "left_anti").unionByName(batch)
+    # Cut the read of the files about to be replaced.
+    checkpoint_dir(spark)
+    merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def survey_statistics_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
+    """Mergeable per-survey aggregates of deduplicated visited rows."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.count("date").alias("n_dates"), F.min(utc_date("date")).alias("first_date")]
+    for s in species:
+        aggs.append(F.count(F.when(F.col(s) != 0, F.lit(1))).alias(f"count__{s}"))
+        aggs.append(F.sum(s).alias(f"abundance__{s}"))
+    return rows.dropDuplicates(["record_id"]).groupBy("region", "survey_number").agg(*aggs)
+
+
+def survey_presence_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
+    """Distinct visit contents (covers zero-filled) counted per survey, with those present."""
+    filled = clean.zero_filled(rows, species)
+    content = clean.content_columns(filled)
+    visits = filled.select(*content).dropDuplicates(content)
+    present = reshape.presence_flag(species)
+    return visits.groupBy("region", "survey_number").agg(
+        F.count(F.lit(1)).alias("n_visits"), F.sum(present).cast("long").alias("n_present"))
+
+
+def summary_from_state(stats: DataFrame, presence: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
+    """The per-survey species summary rebuilt from the maintained aggregates."""
+    wide = stats.withColumn("obs_date", F.when(F.col("n_dates") == F.col("n"), F.col("first_date")))
+    for s in species:
+        wide = wide.withColumn(f"abundance__{s}", F.coalesce(F.col(f"abundance__{s}"), F.lit(0.0)))
+    long = reshape.stack_aggregates(wide, ["region", "survey_number", "obs_date", "n"], ["count", "abundance"], species)
+    pres = presence.select(F.col("region").alias("__r"), F.col("survey_number").alias("__s"),
+                           (F.col("n_present") / F.col("n_visits")).alias("presence_frequency"))
+    joined = long.join(pres, (long["region"] == pres["__r"]) & long["survey_number"].eqNullSafe(pres["__s"]), "left")
+    return joined.select(
+        "region", "survey_number", "species", "obs_date", "n", "count",
+        (F.col("count") / F.col("n")).alias("frequency"), F.col("abundance").cast("double").alias("abundance"),
+        (F.col("abundance") / F.lit(MAX_SCORE) / F.col("n") * F.lit(100.0)).alias("relative_coverage"),
+        "presence_frequency")
+
+
+def streaming_species_summary(spark: SparkSession, source: str, registry: DataFrame, state: str, out: str,
                               checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                               available_now: bool = True):
-    """Keep the per-survey species summary current: the regions a batch touches are
-    recomputed from all their landed rows and replaced in the summary table, so a late row
-    for an old survey revises that survey's rows instead of adding new ones."""
-    rows = clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry)
-    rows = clean.drop_unvisited(rows).dropDuplicates(["record_id"])
-    keys = ["region"]
-
-    def compute(subset: DataFrame) -> DataFrame:
-        return summary.abundance_and_frequency(subset, registry)
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        land_batch(batch, epoch_id, landed, keys)
-        _recompute_keys(batch, landed, out, keys, compute)
-
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    """Keep the per-survey species summary current with two stateful streaming aggregations:
+    species statistics over rows deduplicated by record_id, and presence over distinct visit
+    contents. Each emits, per batch, the surveys it changed (update mode); they replace the
+    stored rows of those surveys, and the summary is rebuilt from the two small tables. A
+    late row for an old survey updates that survey's aggregates instead of adding rows."""
+    keys = ["region", "survey_number"]
+    rows = clean.drop_unvisited(clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry))
+    paths = {"stats": f"{state}/stats", "presence": f"{state}/presence"}
+
+    def rebuild() -> None:
+        if _exists(spark, paths["stats"]) and _exists(spark, paths["presence"]):
+            summary_from_state(spark.read.parquet(paths["stats"]), spark.read.parquet(paths["presence"])) \
+                .repartition("region").write.mode("overwrite").partitionBy("region").parquet(out)
+
+    def merge_into(name: str):
+        def process(batch: DataFrame, epoch_id: int) -> None:
+            merge_keyed(batch, paths[name], keys)
+        return process
+
+    queries = []
+    for name, agg in (("stats", survey_statistics_stream(rows)), ("presence", survey_presence_stream(rows))):
+        writer = (agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        queries.append(_run(writer, available_now))
+    if available_now:
+        rebuild()
+    return queries
 
 
 def streaming_dominant_species(spark: SparkSession, source: str, registry: DataFrame, landed: str, out: str,
@@ -156,17 +221,7 @@ def streaming_arrival_counts(spark: SparkSession, source: str, out: str, checkpo
     counts = arrival_counts(rows)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        merged = batch
-        if _exists(s, out):
-            stored = s.read.schema(batch.schema).parquet(out).select(*batch.columns)
-            updated = batch.select(F.col("region").alias("__r"), F.col("arrival_day").alias("__d"))
-            cond = stored["region"].eqNullSafe(updated["__r"]) & (stored["arrival_day"] == updated["__d"])
-            merged = stored.join(updated, cond, "left_anti").unionByName(batch)
-        # The table is bounded by regions x calendar days; checkpointing cuts the read of the
-        # files about to be replaced.
-        checkpoint_dir(s)
-        merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(out)
+        merge_keyed(batch, out, ["region", "arrival_day"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
