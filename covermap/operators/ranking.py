@@ -131,6 +131,30 @@ def tie_offsets(x: Column, y: Column, n: Column, pos: Column, step: float = TIE_
     return new_x, new_y
 
 
+def ordered_positions(pairs: DataFrame, group: list[str], bits: int = 16) -> DataFrame:
+    """Add ``tie_pos`` (1-based position in (species_ord, record_id) order within ``group``)
+    and ``n_tied`` (rows in the group) without a window over a whole group.
+
+    Rows are bucketed by ``record_id >> bits``; counts per (group, species, bucket) give each
+    bucket's offset through a window over those counts, and a row's position inside its
+    bucket comes from a window over at most ``2**bits`` rows. A group holding a large share
+    of all rows is thus spread over many tasks.
+    """
+    keyed = pairs.withColumn("__b", F.shiftright("record_id", bits))
+    counts = keyed.groupBy(*group, "species_ord", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    in_group = Window.partitionBy(*group)
+    before = in_group.orderBy("species_ord", "__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group, "species_ord", "__b",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
+        F.sum("__n").over(in_group).alias("n_tied"),
+    )
+    placed = join_on(keyed, offsets, group + ["species_ord", "__b"])
+    inside = Window.partitionBy(*group, "species_ord", "__b").orderBy("record_id")
+    return placed.withColumn("tie_pos", (F.col("__before") + F.row_number().over(inside)).cast("int")).drop(
+        "__b", "__before")
+
+
 def codominant_species(records: DataFrame, registry: DataFrame,
                        species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
     """All (row, species) pairs tied for the top non-zero cover at each located site and
@@ -139,7 +163,7 @@ def codominant_species(records: DataFrame, registry: DataFrame,
     keeps only its first pair (first species, lowest record_id) with a null cover.
 
     One hash aggregate per site-month (top cover, total, lowest record_id) is joined back to
-    the rows once; the window that numbers ties only sees the kept pairs.
+    the rows once; tie positions come from :func:`ordered_positions`.
     """
     rows = labelled_sites(records, registry, species)
     row_top = F.greatest(*[F.when(F.col(s) != 0, F.col(s)) for s in species])
@@ -154,10 +178,7 @@ def codominant_species(records: DataFrame, registry: DataFrame,
     bare_first = F.col("top").isNull() & (F.col("record_id") == F.col("first_rid")) & (F.col("species_ord") == 0)
     kept = pairs.filter((F.col("cover") == F.col("top")) | bare_first).withColumn(
         "cover", F.when(F.col("top").isNotNull(), F.col("cover")))
-    ordered = Window.partitionBy(*GROUP).orderBy("species_ord", "record_id")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    kept = kept.withColumn("tie_pos", F.row_number().over(ordered)).withColumn(
-        "n_tied", F.count(F.lit(1)).over(whole))
+    kept = ordered_positions(kept, GROUP)
     new_x, new_y = tie_offsets(F.col("x"), F.col("y"), F.col("n_tied"), F.col("tie_pos"))
     return kept.select(
         *GROUP, "survey_number", "record_id", "species", "cover", "total_cover",
