@@ -2,11 +2,13 @@
 
 Ingest is idempotent per upload: parsed rows are written partitioned by ``file_id`` with
 dynamic partition overwrite, so ingesting an upload again replaces its rows instead of
-adding them, and uploads listed in the ingest log are skipped altogether.
+adding them, and uploads listed in the ingest log are skipped altogether. Each upload is
+decoded once; its rows and its audit come from the same pass.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +38,14 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, landing_path: str, l
     if _exists(spark, log_path):
         done = spark.read.parquet(log_path).select("file_id")
         pending = uploads.join(done, "file_id", "left_anti")
-    pending = pending.select("file_id", "path", "length", "content")
-    rows = workbooks.workbook_rows(pending)
+    decoded = workbooks.decoded_uploads(pending).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = workbooks.rows_of(decoded)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(landing_path))
-    audit = workbooks.workbook_audit(pending)
-    log = audit.select(*LOG_COLUMNS).withColumn("ingested_at", F.current_timestamp())
+    log = workbooks.audits_of(decoded).select(*LOG_COLUMNS).withColumn("ingested_at", F.current_timestamp())
     (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(log_path))
+    decoded.unpersist()
 
 
 def landing_rows(spark: SparkSession, landing_path: str) -> DataFrame:

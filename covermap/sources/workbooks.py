@@ -205,94 +205,105 @@ def decode_rows(file_id: int, content: bytes) -> Iterator[dict]:
         return
     strings = shared_strings(zf)
     for row_no, cells in iter_sheet_rows(zf, part, strings):
-        if row_no <= 1:
-            continue
-        out = {"file_id": file_id, "sheet_row": row_no}
-        for idx, (_, name) in enumerate(SHEET_COLUMNS):
-            cell = cells.get(idx)
-            if name == "obs_date":
-                out[name] = serial_to_date(read_number(cell)[0])
-            elif name in TEXT_COLUMNS:
-                out[name] = read_text(cell)
-            else:
-                value = read_number(cell)[0]
-                if name in INTEGER_COLUMNS and value is not None:
-                    value = int(value) if value == value and abs(value) < 2 ** 31 else None
-                out[name] = value
-        yield out
-
-
-def audit(file_id: int, path: str, length: int, content: bytes) -> dict:
-    """Readability, Data sheet, row count and unreadable numeric cells of one upload."""
-    out = {"file_id": file_id, "path": path, "length": length, "readable": False, "has_data_sheet": None,
-           "data_rows": None, "bad_numeric_cells": None, "reason": None}
+        if row_no > 1:
+            yield _typed_row(file_id, row_no, cells)
+
+
+def _typed_row(file_id: int, row_no: int, cells: dict) -> dict:
+    out = {"file_id": file_id, "sheet_row": row_no}
+    for idx, (_, name) in enumerate(SHEET_COLUMNS):
+        cell = cells.get(idx)
+        if name == "obs_date":
+            out[name] = serial_to_date(read_number(cell)[0])
+        elif name in TEXT_COLUMNS:
+            out[name] = read_text(cell)
+        else:
+            value = read_number(cell)[0]
+            if name in INTEGER_COLUMNS and value is not None:
+                value = int(value) if value == value and abs(value) < 2 ** 31 else None
+            out[name] = value
+    return out
+
+
+DECODED_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + list(ROW_SCHEMA.fields)
+    + [f for f in AUDIT_SCHEMA.fields if f.name != "file_id"]
+)
+
+
+def decode_upload(file_id: int, path: str, length, content: bytes) -> Iterator[dict]:
+    """Every sheet row of an upload (kind 'row') followed by its audit (kind 'audit'), from
+    one pass over the workbook."""
     numeric_idx = [i for i, (_, name) in enumerate(SHEET_COLUMNS) if name in NUMERIC_COLUMNS]
+    audit = {"kind": "audit", "file_id": file_id, "path": path, "length": length, "readable": False,
+             "has_data_sheet": None, "data_rows": None, "bad_numeric_cells": None, "reason": None}
+    rows: list[dict] = []
     try:
         zf = _open(content)
         part = sheet_part(zf, DATA_SHEET)
-        rows = bad = 0
+        n = bad = 0
         if part is not None:
             strings = shared_strings(zf)
             for row_no, cells in iter_sheet_rows(zf, part, strings):
                 if row_no <= 1:
                     continue
-                rows += 1
+                n += 1
                 bad += sum(1 for i in numeric_idx if read_number(cells.get(i))[1])
+                rows.append(_typed_row(file_id, row_no, cells))
     except UnreadableWorkbook as exc:
-        out["reason"] = str(exc)
-        return out
-    out["readable"] = True
-    out["has_data_sheet"] = part is not None
+        audit["reason"] = str(exc)
+        yield audit
+        return
+    audit["readable"] = True
+    audit["has_data_sheet"] = part is not None
     if part is not None:
-        out["data_rows"], out["bad_numeric_cells"] = rows, bad
+        audit["data_rows"], audit["bad_numeric_cells"] = n, bad
     else:
-        out["reason"] = f"no sheet named {DATA_SHEET!r}"
-    return out
+        audit["reason"] = f"no sheet named {DATA_SHEET!r}"
+    for row in rows:
+        row["kind"] = "row"
+        yield row
+    yield audit
 
 
 def _decode_partition(batches, batch_rows: int = 20000):
     import pandas as pd
 
-    columns = [f.name for f in ROW_SCHEMA.fields]
+    columns = [f.name for f in DECODED_SCHEMA.fields]
     for pdf in batches:
         buf = []
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            try:
-                for row in decode_rows(int(file_id), bytes(content)):
-                    buf.append(row)
-                    if len(buf) >= batch_rows:
-                        yield pd.DataFrame(buf, columns=columns)
-                        buf = []
-            except UnreadableWorkbook:
-                continue
+        for f, p, n, c in zip(pdf["file_id"], pdf["path"], pdf["length"], pdf["content"]):
+            for row in decode_upload(int(f), p, int(n) if n == n else None, bytes(c)):
+                buf.append([row.get(name) for name in columns])
+                if len(buf) >= batch_rows:
+                    yield pd.DataFrame(buf, columns=columns)
+                    buf = []
         if buf:
             yield pd.DataFrame(buf, columns=columns)
 
 
-def _audit_partition(batches):
-    import pandas as pd
+def decoded_uploads(uploads: DataFrame) -> DataFrame:
+    """Sheet rows and audits of every upload in one pass; uploads are spread over tasks by
+    file_id (a workbook cannot be split)."""
+    ship_package(uploads.sparkSession)
+    src = uploads.select("file_id", "path", "length", "content").repartition("file_id")
+    return src.mapInPandas(_decode_partition, DECODED_SCHEMA).withColumn("obs_date", F.col("obs_date").cast("date"))
 
-    columns = [f.name for f in AUDIT_SCHEMA.fields]
-    for pdf in batches:
-        rows = [audit(int(f), p, int(n) if n == n else None, bytes(c))
-                for f, p, n, c in zip(pdf["file_id"], pdf["path"], pdf["length"], pdf["content"])]
-        yield pd.DataFrame(rows, columns=columns)
 
+def rows_of(decoded: DataFrame) -> DataFrame:
+    return decoded.filter(F.col("kind") == "row").select(*[f.name for f in ROW_SCHEMA.fields])
 
-def _spread(uploads: DataFrame) -> DataFrame:
-    return uploads.repartition("file_id")
+
+def audits_of(decoded: DataFrame) -> DataFrame:
+    return decoded.filter(F.col("kind") == "audit").select(*[f.name for f in AUDIT_SCHEMA.fields])
 
 
 def workbook_rows(uploads: DataFrame) -> DataFrame:
     """Typed rows of every readable upload's Data sheet (file_id, sheet_row, columns)."""
-    ship_package(uploads.sparkSession)
-    src = _spread(uploads.select("file_id", "content"))
-    out = src.mapInPandas(_decode_partition, ROW_SCHEMA)
-    return out.withColumn("obs_date", F.col("obs_date").cast("date"))
+    return rows_of(decoded_uploads(uploads))
 
 
 def workbook_audit(uploads: DataFrame) -> DataFrame:
     """One row per upload: readable, has_data_sheet, data_rows, bad_numeric_cells, reason."""
-    ship_package(uploads.sparkSession)
-    src = _spread(uploads.select("file_id", "path", "length", "content"))
-    return src.mapInPandas(_audit_partition, AUDIT_SCHEMA)
+    return audits_of(decoded_uploads(uploads))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,13 +242,14 @@ def workbook_stream_ingest(spark: SparkSession, source: str, landing: str, rejec
     uploads = workbook_upload_stream(spark, source, files_per_trigger).dropDuplicates(["file_id"])
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = workbooks.workbook_rows(batch)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        decoded = workbooks.decoded_uploads(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        (workbooks.rows_of(decoded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_id").parquet(landing))
-        audit = workbooks.workbook_audit(batch)
+        audit = workbooks.audits_of(decoded)
         bad = audit.filter(~F.col("readable") | ~F.coalesce(F.col("has_data_sheet"), F.lit(False)))
         (bad.select("file_id", "path", "reason").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(rejected))
+        decoded.unpersist()
 
     writer = uploads.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
