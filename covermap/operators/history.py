@@ -93,6 +93,26 @@ def site_dominance_history(records: DataFrame, registry: DataFrame,
     return out.select(*GROUP, "month_start", "species", "prev_species", changed.alias("changed"))
 
 
+def site_cover_change(records: DataFrame, registry: DataFrame,
+                      species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
+    """Total tracked cover of each located site per display month next to the site's previous
+    month, to spot sites that lost or gained vegetation. Surveys without a first date are left
+    out; a site's first month has null previous values."""
+    rows = labelled_sites(records, registry, species, with_first_date=True).filter(
+        F.col("first_date").isNotNull())
+    total = F.lit(0.0)
+    for s in species:
+        total = total + F.coalesce(F.col(s), F.lit(0.0))
+    months = rows.groupBy(*GROUP).agg(
+        F.sum(total).alias("total_cover"), F.trunc(F.min("first_date"), "month").alias("month_start"))
+    prev = Window.partitionBy("region", "site").orderBy("month_start")
+    return months.select(
+        *GROUP, "month_start", "total_cover",
+        F.lag("display_date").over(prev).alias("prev_display_date"),
+        F.lag("total_cover").over(prev).alias("prev_total_cover"),
+    ).withColumn("change", F.col("total_cover") - F.col("prev_total_cover"))
+
+
 def frequency_trend(stats: DataFrame, epoch: str = "2000-01-01") -> DataFrame:
     """Least-squares line of frequency on time (years since ``epoch``) per region and species;
     slope and intercept are null when every survey has the same date."""
@@ -155,6 +175,7 @@ __all__ = [
     "codominant_pairs",
     "dominant_species_counts",
     "frequency_trend",
+    "site_cover_change",
     "site_dominance_history",
     "site_species_turnover",
     "species_frequency_change",
