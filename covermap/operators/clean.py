@@ -44,6 +44,32 @@ def registered_regions(df: DataFrame, registry: DataFrame) -> DataFrame:
     return df.join(registry.select("region"), "region", "left_semi")
 
 
+def filter_regions(df: DataFrame, regions: list[str]) -> DataFrame:
+    """Keep rows of the given region codes (exact text); a literal list for ad-hoc work."""
+    return df.filter(F.col("region").isin(list(regions)))
+
+
+def project_observations(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select the columns named in ``mapping`` and rename them to its values."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def cover_zero_to_null(df: DataFrame, species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
+    """Read a cover of 0 as missing, so it is neither counted as present nor ranked."""
+    return df.withColumns({s: F.when(F.col(s) != 0, F.col(s)) for s in species})
+
+
+def exclude_species(long: DataFrame, names: list[str]) -> DataFrame:
+    """Drop long rows of the named species (e.g. a derived total category)."""
+    return long.filter(~F.col("species").isin(list(names)))
+
+
+def date_parts(df: DataFrame, source: str = "date") -> DataFrame:
+    """UTC calendar date of ``source`` with its year, month and day."""
+    d = utc_date(source)
+    return df.withColumns({"obs_date": d, "year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+
+
 def visited_rows(records: DataFrame, registry: DataFrame | None = None,
                  columns: list[str] | None = None) -> DataFrame:
     """Visited rows, each ``record_id`` once, optionally limited to registered regions."""
