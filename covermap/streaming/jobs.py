@@ -134,6 +134,22 @@ def survey_presence_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFram
         F.count(F.lit(1)).alias("n_visits"), F.sum(present).cast("long").alias("n_present"))
 
 
+def conflict_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
+    """Per visit content other than tracked covers: the least and greatest cover vector seen."""
+    filled = clean.zero_filled(rows, species)
+    non_cover = [c for c in clean.content_columns(filled) if c not in species]
+    covers = F.struct(*[F.col(s) for s in species])
+    return filled.groupBy(*non_cover).agg(F.min(covers).alias("lo"), F.max(covers).alias("hi"))
+
+
+def fail_on_conflicts(batch: DataFrame, epoch_id: int) -> None:
+    """Stop the stream, naming a group, when rows agree except in tracked covers."""
+    bad = batch.filter(F.col("lo") != F.col("hi")).select(
+        "region", "site", "survey_number", "source_file", "date").limit(1).collect()
+    if bad:
+        raise ValueError(f"rows agree except in tracked covers: {bad[0].asDict()}")
+
+
 def summary_from_state(stats: DataFrame, presence: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
     """The per-survey species summary rebuilt from the maintained aggregates."""
     wide = stats.withColumn("obs_date", F.when(F.col("n_dates") == F.col("n"), F.col("first_date")))
@@ -157,7 +173,9 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     species statistics over rows deduplicated by record_id, and presence over distinct visit
     contents. Each emits, per batch, the surveys it changed (update mode); they replace the
     stored rows of those surveys, and the summary is rebuilt from the two small tables. A
-    late row for an old survey updates that survey's aggregates instead of adding rows."""
+    late row for an old survey updates that survey's aggregates instead of adding rows. A
+    third stateful aggregation keeps the least and greatest cover vector per visit content
+    and stops the stream, naming the rows, when they differ, as the batch summary fails."""
     keys = ["region", "survey_number"]
     rows = clean.drop_unvisited(clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry))
     paths = {"stats": f"{state}/stats", "presence": f"{state}/presence"}
@@ -173,6 +191,9 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
         return process
 
     queries = []
+    guard = (conflict_stream(rows).writeStream.outputMode("update").foreachBatch(fail_on_conflicts)
+             .option("checkpointLocation", f"{checkpoint}/conflicts"))
+    queries.append(_run(guard, available_now))
     for name, agg in (("stats", survey_statistics_stream(rows)), ("presence", survey_presence_stream(rows))):
         writer = (agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
                   .option("checkpointLocation", f"{checkpoint}/{name}"))
