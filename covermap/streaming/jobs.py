@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
-from covermap.operators import clean, ranking, reshape, summary
+from covermap.operators import clean, ranking, reshape
 from covermap.session import checkpoint_dir
 from covermap.sources import tables, workbooks
 
