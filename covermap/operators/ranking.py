@@ -112,6 +112,44 @@ def dominant_species(records: DataFrame, registry: DataFrame, pick: str = "highe
     )
 
 
+SITE_SURVEY = ["region", "site", "survey_number"]
+
+
+def site_survey_partials(located: DataFrame, pick: str = "highest",
+                         species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
+    """Mergeable per (region, site, survey) parts of the dominant pick: the best candidate,
+    total cover, rows, dated rows and earliest UTC date. ``located`` holds deduplicated,
+    located rows of registered regions (raw columns)."""
+    lowest = pick == "lowest"
+    rows = located.withColumns({"x": map_coordinate("long_dd", MAP_DIGITS), "y": map_coordinate("lat_dd", MAP_DIGITS)})
+    best = _row_pick(species, ["survey_number", "x", "y"], lowest)
+    agg = F.min(best) if lowest else F.max(best)
+    return rows.groupBy(*SITE_SURVEY).agg(
+        agg.alias("pick"), F.sum(_row_total(species)).alias("total"), F.count(F.lit(1)).alias("n_rows"),
+        F.count("date").alias("n_dates"), F.min(utc_date("date")).alias("first_date"))
+
+
+def dominant_from_partials(partials: DataFrame, pick: str = "highest") -> DataFrame:
+    """Dominant species per site and display month from :func:`site_survey_partials`."""
+    lowest = pick == "lowest"
+    surveys = partials.groupBy(*SURVEY).agg(
+        F.when(F.sum("n_dates") == F.sum("n_rows"), F.min("first_date")).alias("first_date"))
+    labels = surveys.select(*SURVEY, month_label("first_date").alias("display_date"))
+    labelled = join_on(partials, labels, SURVEY)
+    agg = F.min("pick") if lowest else F.max("pick")
+    grouped = labelled.groupBy(*GROUP).agg(agg.alias("p"), F.sum("total").alias("total_cover"))
+    return grouped.filter(F.col("p").isNotNull()).select(
+        *GROUP,
+        F.col("p.survey_number").alias("survey_number"),
+        F.col("p.record_id").alias("record_id"),
+        F.col("p.species").alias("species"),
+        F.col("p.cover").alias("cover"),
+        "total_cover",
+        F.col("p.x").alias("x"),
+        F.col("p.y").alias("y"),
+    )
+
+
 def tie_offsets(x: Column, y: Column, n: Column, pos: Column, step: float = TIE_OFFSET) -> tuple[Column, Column]:
     """Move two to four tied species apart on the map; other counts stay in place.
 

@@ -1,21 +1,17 @@
 """Structured Streaming jobs over landed sheet rows and workbook uploads.
 
-Every job reads its source as a file stream, drops repeated ``record_id`` values with the
+Every job reads its source as a file stream and drops repeated ``record_id`` values with the
 built-in stateful ``dropDuplicates`` (state lives in the checkpoint, so a restart resumes
-where it stopped and never re-admits a seen id), and writes each micro-batch idempotently:
-
-* rows are landed under ``epoch=<batch id>`` partitions with dynamic overwrite, so a
-  re-executed batch replaces its own files instead of adding copies;
-* derived tables are recomputed only for the keys the batch touched and written back with
-  dynamic partition overwrite, so late rows revise or retract earlier output in place.
+where it stopped and never re-admits a seen id). Derived tables come from stateful
+aggregations in update mode: each micro-batch carries the current values of the groups it
+changed, which replace the stored rows of those groups, so re-running a batch writes the
+same table and late rows revise or retract earlier output in place.
 
 No watermark is used: late rows are never dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +49,6 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def land_batch(batch: DataFrame, epoch_id: int, path: str, partition_by: list[str]) -> None:
-    """Append a micro-batch idempotently: its rows go to ``epoch=<id>`` partitions, which a
-    re-execution of the same batch overwrites."""
-    rows = batch.withColumn("epoch", F.lit(epoch_id).cast("long")).repartition(*partition_by)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "epoch").parquet(path))
-
-
 def typed_stream_rows(rows: DataFrame) -> DataFrame:
     return rows.select(
         "record_id", "loaded_at", "region", "site", "survey_number", "sav_status",
@@ -78,24 +66,6 @@ def survey_stream_ingest(spark: SparkSession, source: str, target: str, checkpoi
     return _run(writer, available_now)
 
 
-def _recompute_keys(batch: DataFrame, landed: str, out: str, keys: list[str],
-                    compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute ``compute`` over all landed rows whose ``keys`` occur in the batch and
-    overwrite those key partitions of ``out``. The landed table is partitioned by ``keys``,
-    so the semi join prunes it to the touched partitions."""
-    spark = batch.sparkSession
-    touched = batch.select(*keys).distinct()
-    rows = spark.read.parquet(landed)
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(touched[k])
-        cond = c if cond is None else cond & c
-    subset = rows.join(touched, cond, "left_semi").drop("epoch")
-    result = compute(subset).repartition(*keys)
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(out))
-
-
 def merge_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
     """Replace the stored rows of the keys in ``batch`` with the batch rows (update-mode
     output carries each group's full current values, so repeating a batch writes the same
@@ -203,23 +173,49 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     return queries
 
 
-def streaming_dominant_species(spark: SparkSession, source: str, registry: DataFrame, landed: str, out: str,
+def merge_regions(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Merge update-mode rows into a keyed table partitioned by region: only the regions in
+    the batch are read and rewritten. Returns the merged rows of those regions."""
+    spark = batch.sparkSession
+    merged = batch
+    if _exists(spark, path):
+        touched = batch.select("region").distinct()
+        stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns).join(
+            touched, "region", "left_semi")
+        updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = stored[k].eqNullSafe(updated[f"__{k}"])
+            cond = c if cond is None else cond & c
+        merged = stored.join(updated, cond, "left_anti").unionByName(batch)
+    # Cut the read of the partitions about to be replaced.
+    checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (merged.repartition("region").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("region").parquet(path))
+    return merged
+
+
+def streaming_dominant_species(spark: SparkSession, source: str, registry: DataFrame, state: str, out: str,
                                checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                                available_now: bool = True):
-    """Maintain the dominant species per site and display month. A late row can move its
-    survey's display month or change a pick, so each batch's regions are recomputed and
-    their output partitions replaced, which retracts superseded rows."""
+    """Maintain the dominant species per site and display month. A stateful aggregation keeps,
+    per site and survey, the best candidate, total cover and date counts (update mode); the
+    changed parts replace their stored rows, and the regions a batch touched are re-picked
+    from those narrow parts and replaced in the output, so a late row that moves a survey's
+    display month or changes a pick retracts the superseded rows."""
     rows = clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry)
     rows = clean.drop_unlocated(clean.drop_unvisited(rows)).dropDuplicates(["record_id"])
-
-    def compute(subset: DataFrame) -> DataFrame:
-        return ranking.dominant_species(subset, registry)
+    partials = ranking.site_survey_partials(rows)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        land_batch(batch, epoch_id, landed, ["region"])
-        _recompute_keys(batch, landed, out, ["region"], compute)
+        regions = merge_regions(batch, state, ranking.SITE_SURVEY)
+        picks = ranking.dominant_from_partials(regions)
+        (picks.repartition("region").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("region").parquet(out))
 
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = (partials.writeStream.outputMode("update").foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 

@@ -22,7 +22,7 @@ def _table_stream_source(tables_dir: str, name: str) -> str:
 
 def _paths(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
     base = dataset_output(spark, tables_dir, name)
-    return {k: f"{base}/{k}" for k in ("checkpoint", "landed", "out")}
+    return {k: f"{base}/{k}" for k in ("checkpoint", "state", "out")}
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def streaming_species_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     p = _paths(spark, tables_dir, "streaming_species_summary")
     registry = tables.cell_registry(spark, tables_dir)
     jobs.streaming_species_summary(spark, _table_stream_source(tables_dir, "sav_records"), registry,
-                                   p["landed"], p["out"], p["checkpoint"])
+                                   p["state"], p["out"], p["checkpoint"])
     like = summary.abundance_and_frequency(tables.sav_records(spark, tables_dir), registry)
     return _read(spark, p["out"], like)
 
@@ -54,7 +54,7 @@ def streaming_dominant_species(spark: SparkSession, tables_dir: str) -> DataFram
     p = _paths(spark, tables_dir, "streaming_dominant_species")
     registry = tables.cell_registry(spark, tables_dir)
     jobs.streaming_dominant_species(spark, _table_stream_source(tables_dir, "sav_records"), registry,
-                                    p["landed"], p["out"], p["checkpoint"])
+                                    p["state"], p["out"], p["checkpoint"])
     like = ranking.dominant_species(tables.sav_records(spark, tables_dir), registry)
     return _read(spark, p["out"], like)
 
@@ -70,7 +70,7 @@ def streaming_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbook rows ingested from the upload stream, one row per upload and sheet row."""
     p = _paths(spark, tables_dir, "workbook_stream_ingest")
-    jobs.workbook_stream_ingest(spark, _table_stream_source(tables_dir, "workbook_files"), p["landed"],
-                                f"{p['out']}_rejected", p["checkpoint"])
+    jobs.workbook_stream_ingest(spark, _table_stream_source(tables_dir, "workbook_files"), p["out"],
+                                f"{p['state']}/rejected", p["checkpoint"])
     like = spark.createDataFrame([], workbooks.ROW_SCHEMA)
-    return _read(spark, p["landed"], like)
+    return _read(spark, p["out"], like)

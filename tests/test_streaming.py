@@ -59,13 +59,13 @@ def all_rows():
 def test_sheet_streams_match_batch_jobs_across_restarts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     registry = spark.createDataFrame(fixtures.registry_rows(), tables.CELL_REGISTRY_SCHEMA)
-    out = {k: os.path.join(scratch, k) for k in ("typed", "sum_state", "sum", "dom_landed", "dom", "arrivals")}
+    out = {k: os.path.join(scratch, k) for k in ("typed", "sum_state", "sum", "dom_state", "dom", "arrivals")}
     ck = {k: os.path.join(scratch, "ck", k) for k in ("typed", "sum", "dom", "arrivals")}
 
     def run_all():
         jobs.survey_stream_ingest(spark, landing, out["typed"], ck["typed"])
         jobs.streaming_species_summary(spark, landing, registry, out["sum_state"], out["sum"], ck["sum"])
-        jobs.streaming_dominant_species(spark, landing, registry, out["dom_landed"], out["dom"], ck["dom"])
+        jobs.streaming_dominant_species(spark, landing, registry, out["dom_state"], out["dom"], ck["dom"])
         jobs.streaming_arrival_counts(spark, landing, out["arrivals"], ck["arrivals"])
 
     for i, rows in enumerate(batches()):

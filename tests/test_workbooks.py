@@ -58,3 +58,28 @@ def test_audit_and_ingest_are_idempotent(spark, scratch):
     assert first == [(1, 2), (1, 3), (1, 4), (2, 2)]
     again = sorted((r.file_id, r.sheet_row) for r in workbook_jobs.workbook_ingest(spark, folder).collect())
     assert again == first
+
+
+def test_upload_stream_ingests_each_upload_once(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from covermap.sources import tables
+    from covermap.streaming import jobs
+
+    schema = pa.schema([pa.field("file_id", pa.int64()), pa.field("path", pa.string()),
+                        pa.field("modified_at", pa.timestamp("us", tz="UTC")), pa.field("length", pa.int64()),
+                        pa.field("content", pa.binary())])
+    rows = [dict(r, content=bytes(r["content"])) for r in uploads()]
+    landing = os.path.join(scratch, "uploads")
+    os.makedirs(landing)
+    target, rejected, ck = (os.path.join(scratch, n) for n in ("rows", "rejected", "ck"))
+    for i, part in enumerate([rows[:2], rows[1:]]):
+        pq.write_table(pa.Table.from_pylist(part, schema=schema), os.path.join(landing, f"part-{i}.parquet"))
+        jobs.workbook_stream_ingest(spark, landing, target, rejected, ck)
+    got = sorted((r.file_id, r.sheet_row) for r in spark.read.parquet(target).collect())
+    assert got == [(1, 2), (1, 3), (1, 4), (2, 2)]
+    assert sorted(r.file_id for r in spark.read.parquet(rejected).collect()) == [3, 4]
+    assert tables.WORKBOOK_FILES_SCHEMA.names == schema.names
