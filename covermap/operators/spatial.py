@@ -20,9 +20,6 @@ from covermap.operators.clean import dedupe_records, registered_regions
 from covermap.operators.ranking import join_on
 from covermap.session import ship_package
 
-VERTEX_COLUMNS = ["piece", "ring_id", "vertex_seq", "lon", "lat"]
-
-
 def explode_vertices(shapes: DataFrame) -> DataFrame:
     """One row per vertex of every ring, in the stored feet: shape_id, layer, part_id,
     ring_id and vertex_seq (0-based positions), x, y. Null or empty rings give no rows."""

@@ -17,9 +17,6 @@ from covermap.operators import clean, history, quality, ranking, reshape, summar
 from covermap.sources import tables
 from covermap.sources.sinks import dataset_output, write_partitioned
 
-SUMMARY_COLUMNS = ["region", "survey_number", "species", "obs_date", "n", "count", "frequency", "abundance",
-                   "relative_coverage", "presence_frequency"]
-
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.sav_records(spark, tables_dir), tables.cell_registry(spark, tables_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from covermap.operators import visits
 from covermap.session import checkpoint_dir
 from covermap.sources import tables
-from covermap.sources.sinks import dataset_output, write_partitioned
+from covermap.sources.sinks import dataset_output, path_exists, write_partitioned
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 
@@ -23,11 +23,6 @@ def survey_sheet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
 
 
 def merge_visit_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> DataFrame:
@@ -41,7 +36,7 @@ def merge_visit_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> D
     the same log.
     """
     incoming = visits.visit_versions(batch)
-    if _path_exists(spark, log_path):
+    if path_exists(spark, log_path):
         stored = spark.read.schema(incoming.schema).parquet(log_path).select(*incoming.columns)
         touched = incoming.select("region").distinct()
         stored = stored.join(touched, "region", "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import dataset_output
+from covermap.sources.sinks import dataset_output, path_exists
 
 LOG_COLUMNS = ["file_id", "path", "readable", "has_data_sheet", "data_rows", "reason"]
 
@@ -24,10 +24,6 @@ def workbook_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.select("file_id", "path", "length", "readable", "has_data_sheet", "data_rows", "bad_numeric_cells")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def ingest_uploads(spark: SparkSession, uploads: DataFrame, landing_path: str, log_path: str) -> None:
@@ -35,7 +31,7 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, landing_path: str, l
     (one partition per upload, replaced if it exists) and record every upload, with the
     reason when it could not be read, in the log."""
     pending = uploads
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         done = spark.read.parquet(log_path).select("file_id")
         pending = uploads.join(done, "file_id", "left_anti")
     decoded = workbooks.decoded_uploads(pending).persist(StorageLevel.MEMORY_AND_DISK)
@@ -50,7 +46,7 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, landing_path: str, l
 
 def landing_rows(spark: SparkSession, landing_path: str) -> DataFrame:
     cols = [f.name for f in workbooks.ROW_SCHEMA.fields]
-    if not _exists(spark, landing_path):
+    if not path_exists(spark, landing_path):
         return spark.createDataFrame([], workbooks.ROW_SCHEMA)
     return spark.read.schema(workbooks.ROW_SCHEMA).parquet(landing_path).select(*cols)
 

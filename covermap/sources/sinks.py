@@ -26,6 +26,13 @@ def dataset_output(spark: SparkSession, tables_dir: str, name: str) -> str:
     return output_dir(spark, f"{base}-{tag}/{name}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = "region",
                       mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by ``partition_by`` and return the table read back with the
@@ -34,7 +41,3 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] =
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -21,14 +21,11 @@ from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc
 from covermap.operators import clean, ranking, reshape
 from covermap.session import checkpoint_dir
 from covermap.sources import tables, workbooks
+from covermap.sources.sinks import path_exists
 
 DEFAULT_FILES_PER_TRIGGER = 1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def sheet_row_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -72,7 +69,7 @@ def merge_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
     table). For small keyed tables (bounded by regions x surveys or days)."""
     spark = batch.sparkSession
     merged = batch
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
         updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
         cond = None
@@ -151,7 +148,7 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     paths = {"stats": f"{state}/stats", "presence": f"{state}/presence"}
 
     def rebuild() -> None:
-        if _exists(spark, paths["stats"]) and _exists(spark, paths["presence"]):
+        if path_exists(spark, paths["stats"]) and path_exists(spark, paths["presence"]):
             summary_from_state(spark.read.parquet(paths["stats"]), spark.read.parquet(paths["presence"])) \
                 .repartition("region").write.mode("overwrite").partitionBy("region").parquet(out)
 
@@ -178,7 +175,7 @@ def merge_regions(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     the batch are read and rewritten. Returns the merged rows of those regions."""
     spark = batch.sparkSession
     merged = batch
-    if _exists(spark, path):
+    if path_exists(spark, path):
         touched = batch.select("region").distinct()
         stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns).join(
             touched, "region", "left_semi")

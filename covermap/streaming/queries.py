@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermap.operators import ranking, summary
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import dataset_output
+from covermap.sources.sinks import dataset_output, path_exists
 from covermap.streaming import jobs
 
 
@@ -26,7 +26,7 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
 
 
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if not jobs._exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], like.schema)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
