@@ -72,18 +72,24 @@ def checked_distinct_visits(rows: DataFrame, species: tuple[str, ...] = TRACKED_
     """Distinct visit contents (as :func:`distinct_visits`) that fail the job, naming the
     group, when two rows agree on everything but the tracked covers.
 
-    One combinable aggregate: per non-cover content, the least and greatest cover vector.
-    They differ exactly when the group holds conflicting rows.
+    One combinable hash aggregate: per non-cover content, each species' least and greatest
+    cover. They differ exactly when the group holds conflicting rows.
     """
-    df = zero_filled(rows)
+    df = zero_filled(rows, species)
     non_cover = [c for c in content_columns(df) if c not in species]
-    covers = F.struct(*[F.col(s) for s in species])
-    grouped = df.groupBy(*non_cover).agg(F.min(covers).alias("__lo"), F.max(covers).alias("__hi"))
+    bounds = []
+    for s in species:
+        bounds += [F.min(s).alias(s), F.max(s).alias(f"__hi_{s}")]
+    grouped = df.groupBy(*non_cover).agg(*bounds)
+    differ = None
+    for s in species:
+        d = F.col(s) != F.col(f"__hi_{s}")
+        differ = d if differ is None else differ | d
     named = F.to_json(F.struct(*[F.col(c) for c in ("region", "site", "survey_number", "source_file", "date")
                                  if c in non_cover]))
     msg = F.concat(F.lit("rows agree except in tracked covers: "), named)
-    guard = F.when(F.col("__lo") != F.col("__hi"), F.raise_error(msg)).otherwise(F.lit(True))
-    return grouped.filter(guard).select(*non_cover, *[F.col(f"__lo.{s}").alias(s) for s in species])
+    guard = F.when(differ, F.raise_error(msg)).otherwise(F.lit(True))
+    return grouped.filter(guard).select(*non_cover, *species)
 
 
 def presence_by_survey(visits: DataFrame, keys: list[str] = SURVEY_KEY,

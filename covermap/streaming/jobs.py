@@ -102,16 +102,22 @@ def survey_presence_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFram
 
 
 def conflict_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
-    """Per visit content other than tracked covers: the least and greatest cover vector seen."""
+    """Per visit content other than tracked covers: each species' least and greatest cover."""
     filled = clean.zero_filled(rows, species)
     non_cover = [c for c in clean.content_columns(filled) if c not in species]
-    covers = F.struct(*[F.col(s) for s in species])
-    return filled.groupBy(*non_cover).agg(F.min(covers).alias("lo"), F.max(covers).alias("hi"))
+    bounds = []
+    for s in species:
+        bounds += [F.min(s).alias(f"__lo_{s}"), F.max(s).alias(f"__hi_{s}")]
+    return filled.groupBy(*non_cover).agg(*bounds)
 
 
 def fail_on_conflicts(batch: DataFrame, epoch_id: int) -> None:
     """Stop the stream, naming a group, when rows agree except in tracked covers."""
-    bad = batch.filter(F.col("lo") != F.col("hi")).select(
+    differ = None
+    for s in TRACKED_SPECIES:
+        d = F.col(f"__lo_{s}") != F.col(f"__hi_{s}")
+        differ = d if differ is None else differ | d
+    bad = batch.filter(differ).select(
         "region", "site", "survey_number", "source_file", "date").limit(1).collect()
     if bad:
         raise ValueError(f"rows agree except in tracked covers: {bad[0].asDict()}")
