@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import dataset_output, path_exists
+from covermap.sources.sinks import dataset_output, path_exists, rebalanced
 
 LOG_COLUMNS = ["file_id", "path", "readable", "has_data_sheet", "data_rows", "reason"]
 
@@ -35,7 +35,7 @@ def ingest_uploads(spark: SparkSession, uploads: DataFrame, landing_path: str, l
         done = spark.read.parquet(log_path).select("file_id")
         pending = uploads.join(done, "file_id", "left_anti")
     decoded = workbooks.decoded_uploads(pending).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = workbooks.rows_of(decoded)
+    rows = rebalanced(workbooks.rows_of(decoded), ["file_id"])
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(landing_path))
     log = workbooks.audits_of(decoded).select(*LOG_COLUMNS).withColumn("ingested_at", F.current_timestamp())

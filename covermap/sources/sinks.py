@@ -33,11 +33,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def rebalanced(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write, so each task writes few
+    partition folders; adaptive execution splits a hot partition value over several tasks
+    and merges small ones (the ``REBALANCE`` hint)."""
+    return df.hint("rebalance", *cols)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = "region",
                       mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by ``partition_by`` and return the table read back with the
     original column order and types."""
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
+    (rebalanced(df, cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -21,7 +21,7 @@ from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc
 from covermap.operators import clean, ranking, reshape
 from covermap.session import checkpoint_dir
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import path_exists
+from covermap.sources.sinks import path_exists, rebalanced
 
 DEFAULT_FILES_PER_TRIGGER = 1
 
@@ -155,8 +155,8 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
 
     def rebuild() -> None:
         if path_exists(spark, paths["stats"]) and path_exists(spark, paths["presence"]):
-            summary_from_state(spark.read.parquet(paths["stats"]), spark.read.parquet(paths["presence"])) \
-                .repartition("region").write.mode("overwrite").partitionBy("region").parquet(out)
+            rebuilt = summary_from_state(spark.read.parquet(paths["stats"]), spark.read.parquet(paths["presence"]))
+            rebalanced(rebuilt, ["region"]).write.mode("overwrite").partitionBy("region").parquet(out)
 
     def merge_into(name: str):
         def process(batch: DataFrame, epoch_id: int) -> None:
@@ -194,7 +194,7 @@ def merge_regions(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     # Cut the read of the partitions about to be replaced.
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("region").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(merged, ["region"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region").parquet(path))
     return merged
 
@@ -214,7 +214,7 @@ def streaming_dominant_species(spark: SparkSession, source: str, registry: DataF
     def process(batch: DataFrame, epoch_id: int) -> None:
         regions = merge_regions(batch, state, ranking.SITE_SURVEY)
         picks = ranking.dominant_from_partials(regions)
-        (picks.repartition("region").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(picks, ["region"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("region").parquet(out))
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(process)
@@ -263,8 +263,8 @@ def workbook_stream_ingest(spark: SparkSession, source: str, landing: str, rejec
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         decoded = workbooks.decoded_uploads(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        (workbooks.rows_of(decoded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(landing))
+        (rebalanced(workbooks.rows_of(decoded), ["file_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(landing))
         audit = workbooks.audits_of(decoded)
         bad = audit.filter(~F.col("readable") | ~F.coalesce(F.col("has_data_sheet"), F.lit(False)))
         (bad.select("file_id", "path", "reason").write.mode("overwrite")
