@@ -88,8 +88,8 @@ def dominant_species(records: DataFrame, registry: DataFrame, pick: str = "highe
     """One row per located site and display month with a non-zero cover.
 
     ``pick="highest"`` takes the highest cover, ties to the earlier species and then the lower
-    record_id. ``pick="lowest"`` reproduces the literal pick of the original figure script:
-    the lowest non-zero cover, ties to the later species and then the higher record_id.
+    record_id. ``pick="lowest"`` gives the weakest-cover pick some maps were drawn with: the
+    lowest non-zero cover, ties to the later species and then the higher record_id.
     """
     if pick not in ("highest", "lowest"):
         raise ValueError("pick must be 'highest' or 'lowest'")

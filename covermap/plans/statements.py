@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Map of job name to its DuckDB SQL text."""
     folder = resources.files("covermap.plans") / "sql"
     out = {}
