@@ -22,6 +22,7 @@ def uploads():
     ])
     inline = workbook_bytes([visit_row(43863, "STA2_3", "S9", 1, COVERS)], shared=False)
     no_data = workbook_bytes([visit_row(43863, "STA2_3", "S9", 1, COVERS)], sheet_name="Sheet1")
+    # A deliberately cut-off upload, made up for the test.
     truncated = good[: len(good) // 2]
     stamp = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
