@@ -163,15 +163,21 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
             merge_keyed(batch, paths[name], keys)
         return process
 
-    queries = []
-    guard = (conflict_stream(rows).writeStream.outputMode("update").foreachBatch(fail_on_conflicts)
-             .option("checkpointLocation", f"{checkpoint}/conflicts"))
-    queries.append(_run(guard, available_now))
+    writers = [conflict_stream(rows).writeStream.outputMode("update").foreachBatch(fail_on_conflicts)
+               .option("checkpointLocation", f"{checkpoint}/conflicts")]
     for name, agg in (("stats", survey_statistics_stream(rows)), ("presence", survey_presence_stream(rows))):
-        writer = (agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
-                  .option("checkpointLocation", f"{checkpoint}/{name}"))
-        queries.append(_run(writer, available_now))
+        writers.append(agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
+                       .option("checkpointLocation", f"{checkpoint}/{name}"))
+    # The three queries are independent until the rebuild, so they run side by side.
+    queries = [w.trigger(availableNow=True).start() if available_now else w.start() for w in writers]
     if available_now:
+        try:
+            for q in queries:
+                q.awaitTermination()
+        finally:
+            for q in queries:
+                if q.isActive:
+                    q.stop()
         rebuild()
     return queries
 
