@@ -32,7 +32,7 @@ FLUSH_TILES = 400_000
 SETS = "doc_id long, n_shingles long, class long"
 TILES = "part int, tiles binary, classes binary"
 MEMBERS = "tile long, class long, pivot long"
-CONTENT = "class long, n long, bitmap binary, shingles binary"
+CONTENT = "class long, n long, bitmap binary, text string"
 
 
 # ---- size bands and tiles -------------------------------------------------------------
@@ -228,33 +228,49 @@ def _match_tiles(batches):
 
 
 def _read_content(batches, size):
-    rows = ((set_class(s), len(s), bitmap(s).tobytes(), s.tobytes())
-            for _, s in _documents(batches, size) if len(s))
-    return _in_batches(rows, ["class", "n", "bitmap", "shingles"],
-                       [pa.int64(), pa.int64(), pa.binary(), pa.binary()], limit=1000)
+    """Class, set size and bitmap beside each text. Texts travel on instead of shingle arrays,
+    which are three times as large."""
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        sets = (s for _, s in _documents([batch], size))
+        rows = ((set_class(s), len(s), bitmap(s).tobytes(), text) for s, text in zip(sets, texts) if len(s))
+        yield from _in_batches(rows, ["class", "n", "bitmap", "text"],
+                               [pa.int64(), pa.int64(), pa.binary(), pa.string()], limit=1000)
+
+
+def _keep_possible(batches, percent):
+    """Pairs whose bitmaps leave room for enough overlap."""
+    for batch in batches:
+        bitmaps = ([np.frombuffer(x, dtype=np.uint64) for x in batch.column(k).to_pylist()] for k in ("of_a", "of_b"))
+        sizes = (batch.column(k).to_pylist() for k in ("n_a", "n_b"))
+        keep = [similar(overlap_bound(x, y, n, m), n, m, percent) for x, y, n, m in zip(*bitmaps, *sizes)]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _keep_similar(batches, percent, exact):
-    """Pairs whose overlap, bounded by bitmaps or counted exactly, is large enough."""
-    measure = (lambda x, y, n, m: overlap(x, y)) if exact else overlap_bound
+def _keep_similar(batches, size, percent):
+    """Pairs whose sorted shingle arrays overlap enough. Pairs come grouped by ``b``, whose
+    array is kept from one pair to the next."""
+    last, second = None, None
     for batch in batches:
-        n_a, n_b = batch.column("n_a").to_pylist(), batch.column("n_b").to_pylist()
-        keep = [similar(measure(np.frombuffer(x.as_py(), dtype=np.uint64),
-                                np.frombuffer(y.as_py(), dtype=np.uint64), n, m), n, m, percent)
-                for x, y, n, m in zip(batch.column("of_a"), batch.column("of_b"), n_a, n_b)]
+        keep = []
+        for b, text_a, text_b in zip(*(batch.column(k).to_pylist() for k in ("b", "of_a", "of_b"))):
+            if b != last:
+                last, second = b, shingle_set(word_hashes([text_b])[0], size)
+            first = shingle_set(word_hashes([text_a])[0], size)
+            keep.append(similar(overlap(first, second), len(first), len(second), percent))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 # ---- the join -------------------------------------------------------------------------
 
-def _links(pairs: DataFrame, content: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, content: DataFrame, size: int, percent: int) -> DataFrame:
     """The similar ones among candidate pairs of classes."""
-    for column, exact in (("bitmap", False), ("shingles", True)):
+    for column, keep in (("bitmap", partial(_keep_possible, percent=percent)),
+                         ("text", partial(_keep_similar, size=size, percent=percent))):
         side = lambda k: content.select(F.col("class").alias(k), F.col("n").alias(f"n_{k}"),
                                         F.col(column).alias(f"of_{k}"))
-        pairs = in_tasks(pairs.join(side("a"), "a").join(side("b"), "b"),
-                         partial(_keep_similar, percent=percent, exact=exact), "a long, b long")
-    return stored(pairs)
+        pairs = stored(in_tasks(pairs.join(side("a"), "a").join(side("b"), "b"), keep, "a long, b long"))
+    return pairs
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -281,14 +297,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     bearers = (sets.join(involved, "class", "left_semi").groupBy("class")
                .agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     content = stored(in_tasks(docs.join(bearers, "doc_id", "left_semi"),
-                              partial(_read_content, size=shingle_words), CONTENT)
-                     .dropDuplicates(["class"]))
+                              partial(_read_content, size=shingle_words), CONTENT))
 
     # Each class against the pivot with which it shares most tiles.
     closest = (members.groupBy("class", "pivot").count().groupBy("class")
                .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
                .select(F.col("class").alias("a"), "b"))
-    first = _links(closest, content, percent)
+    first = _links(closest, content, shingle_words, percent)
     merged = connected_components(first)
 
     # Then all pairs of a tile that are still in different components.
@@ -302,7 +317,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     other = left.select("tile", F.col("class").alias("b"), F.col("component").alias("other"))
     pairs = (left.withColumnRenamed("class", "a").join(other, "tile")
              .filter("component < other").select("a", "b").distinct())
-    second = _links(pairs, content, percent)
+    second = _links(pairs, content, shingle_words, percent)
     groups = connected_components(first.union(second))
 
     grouped = sets.join(groups.withColumnRenamed("vertex", "class"), "class", "left").select(

@@ -8,10 +8,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermap.llm.language import fold, identify_languages, learn_languages
 from covermap.llm.ngram_join import similar_documents
+from covermap.llm.shared import new_folder, stored
 from covermap.llm.tokens import count_tokens
+from covermap.llm.warc import read_captures, write_archives
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +39,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their four-word shingles."""
     return similar_documents(table(spark, tables_dir, "documents"), shingle_words=4, percent=85)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives and list the captures read back from them, with the
+    page whose payload a revisit refers to."""
+    path = new_folder(spark)
+    write_archives(table(spark, tables_dir, "pages"), path)
+    digest = F.sha2(F.col("response.payload"), 256)
+    captures = read_captures(spark, path).select(
+        "capture_id", F.col("metadata")["page-id"].cast("long").alias("page_id"),
+        F.col("response.payload_length").alias("payload_bytes"),
+        F.when(F.col("response.record_type") == "response", digest)
+        .otherwise(F.col("response.payload_digest")).alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"), F.col("response.refers_to").alias("original_id"))
+    captures = stored(captures)
+    originals = (captures.join(captures.select(F.col("original_id").alias("capture_id")).distinct(), "capture_id", "left_semi")
+                 .select(F.col("capture_id").alias("original_id"), F.col("page_id").alias("refers_to")))
+    return (captures.join(originals, "original_id", "left")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))

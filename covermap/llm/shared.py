@@ -5,11 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from covermap.session import checkpoint_dir, ship_package
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a folder in the shared checkpoint folder that nothing has used yet."""
+    return f"{checkpoint_dir(spark)}/tables-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
 
@@ -17,7 +22,7 @@ def stored(df: DataFrame) -> DataFrame:
     planner knows the table's real size. Each call writes a folder of its own.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/tables-{uuid.uuid4().hex}"
+    path = new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
