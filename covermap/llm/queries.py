@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from covermap.llm.language import fold, identify_languages, learn_languages
 from covermap.llm.ngram_join import similar_documents
+from covermap.llm.scoring import score_documents
 from covermap.llm.shared import new_folder, stored
 from covermap.llm.tokens import count_tokens
 from covermap.llm.warc import read_captures, write_archives
@@ -21,10 +22,23 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """Path of the 32k piece vocabulary."""
+    return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), "piece_bpe_32k.model")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document; the model learns from nine tenths of them.
+    ``held_out`` marks the tenth that it didn't see."""
+    docs = table(spark, tables_dir, "documents")
+    scores = score_documents(docs, docs.filter(fold("doc_id", 10) != 0), piece_model())
+    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document under the 32k piece vocabulary, and whether it exceeds 4096."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(table(spark, tables_dir, "documents"), model)
+    return count_tokens(table(spark, tables_dir, "documents"), piece_model())
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ of about 2**-64.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -44,6 +45,8 @@ def _letter_values() -> np.ndarray:
 
 
 _LETTERS = _letter_values()
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _powers(n: int) -> np.ndarray:
@@ -52,33 +55,45 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def _block_words(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and hashes of the words of one block of bytes."""
+def _block_words(block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start positions, end positions and hashes of the words of one block of bytes."""
     inside = _IS_WORD[block]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return starts, np.empty(0, dtype=np.uint64)
+        return starts, starts, np.empty(0, dtype=np.uint64)
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:]
     first = int(starts[0])
     spans = np.diff(np.append(starts, len(block)))
     place = np.arange(len(block) - first, dtype=np.int64) - np.repeat(starts - first, spans)
     values = _LETTERS[block[first:]] * _powers(int(spans.max()))[place]
-    return starts, mix(np.add.reduceat(values, starts - first))
+    return starts, np.flatnonzero(ends) + 1, mix(np.add.reduceat(values, starts - first))
 
 
-def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words begin in them
-    (one more entry than texts). A null text has no words.
+@dataclass(frozen=True)
+class Words:
+    """All words of some texts in order: their hashes, where they lie in the joined bytes of
+    the texts, and where each text's words begin (one more entry than texts)."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    edges: np.ndarray
+    data: np.ndarray
+
+
+def find_words(texts: Iterable[str | None]) -> Words:
+    """The words of ``texts``; a null text has none.
 
     Works through the texts in blocks of about a megabyte that end between words, so a very
     long text needs little more memory than itself.
     """
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
-    edges = np.zeros(len(parts) + 1, dtype=np.int64)
-    np.cumsum([len(p) + 1 for p in parts], out=edges[1:]) if parts else None
+    offsets = np.cumsum([0] + [len(p) + 1 for p in parts])
     data = np.frombuffer(b"\n".join(parts) + b"\n", dtype=np.uint8)
-    starts, hashes, at = [], [], 0
+    found, at = [], 0
     while at < len(data):
         end = min(len(data), at + BLOCK_BYTES)
         while end < len(data):
@@ -87,13 +102,17 @@ def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
                 end += int(gaps[0]) + 1
                 break
             end = min(len(data), end + BLOCK_BYTES)
-        s, h = _block_words(data[at:end])
-        starts.append(s + at)
-        hashes.append(h)
+        starts, ends, hashes = _block_words(data[at:end])
+        found.append((starts + at, ends + at, hashes))
         at = end
-    if not starts:
-        return np.empty(0, dtype=np.uint64), np.zeros(len(edges), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), edges)
+    starts, ends, hashes = (np.concatenate(x) for x in zip(*found))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+
+
+def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` and where each text's words begin in them."""
+    words = find_words(texts)
+    return words.hashes, words.edges
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
