@@ -186,3 +186,18 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     """A stable fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.pmod(F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def _keep_known(batches: Iterator[pa.RecordBatch], profiles: LanguageProfiles, at: int):
+    for batch in batches:
+        texts = batch.select([batch.schema.names[at]] * 2)
+        known = [row != UNKNOWN for found in _predict_batches([texts], profiles) for row in found.column(1).to_pylist()]
+        yield batch.filter(pa.array(known, pa.bool_()))
+
+
+def documents_of_known_language(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The rows whose text has a language, with all their columns; ``und`` rows go. If no
+    language was learned, all rows stay. No shuffle."""
+    if not profiles.languages:
+        return documents
+    return in_tasks(documents, partial(_keep_known, profiles=profiles, at=documents.columns.index("text")), documents.schema)

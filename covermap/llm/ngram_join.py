@@ -326,3 +326,18 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                 .agg(F.min("doc_id").alias("smallest")))
     return grouped.join(smallest, F.col("component") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents``, with all their columns, less near duplicates: of each group of
+    ``similar_documents``, the document with the smallest doc_id stays. Of rows that repeat a
+    doc_id, one stays. Rows without a doc_id can't be told apart and all stay."""
+    groups = similar_documents(documents, shingle_words, percent)
+    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("dropped")).distinct())
+    kept = documents.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    repeated = stored(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
+                      .filter("count > 1").select("repeated"))
+    if not repeated.take(1):
+        return kept
+    match = F.col("doc_id") == F.col("repeated")
+    return kept.join(repeated, match, "left_anti").union(kept.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))

@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermap.llm.decontamination import find_benchmark_items
 from covermap.llm.language import fold, identify_languages, learn_languages
+from covermap.llm.mixing import mix_documents
 from covermap.llm.ngram_join import similar_documents
 from covermap.llm.scoring import score_documents
 from covermap.llm.shared import new_folder, stored
@@ -27,6 +29,11 @@ def piece_model() -> str:
     return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), "piece_bpe_32k.model")
 
 
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    return find_benchmark_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document; the model learns from nine tenths of them.
     ``held_out`` marks the tenth that it didn't see."""
@@ -72,3 +79,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .select(F.col("capture_id").alias("original_id"), F.col("page_id").alias("refers_to")))
     return (captures.join(originals, "original_id", "left")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+# Share of the words of a training set that each labelled domain should have.
+DOMAIN_SHARES = {"good": 0.94, "poor": 0.05, "toxic": 0.01}
+
+
+def domain_labels(labels: DataFrame) -> DataFrame:
+    """Domain of each labelled document: toxic, else good or poor by quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to draw each document, so that good text makes up 94 per cent and toxic text one."""
+    return mix_documents(table(spark, tables_dir, "documents"), domain_labels(table(spark, tables_dir, "labels")), DOMAIN_SHARES)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from covermap.session import checkpoint_dir, ship_package
 
@@ -32,7 +33,7 @@ def tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_tasks(df: DataFrame, step: Callable, schema: str) -> DataFrame:
+def in_tasks(df: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
     """Run ``step`` over the Arrow batches of each task, with this package at hand there."""
     ship_package(df.sparkSession)
     return df.mapInArrow(step, schema)
