@@ -54,8 +54,9 @@ def trim_space(text: str | Column) -> Column:
 
 
 def degrees(text: str | Column) -> Column:
-    """Decimal degrees from sheet text; the null marker or unreadable text gives null."""
-    return trim_space(text).try_cast("double")
+    """Decimal degrees from sheet text; the null marker or anything but a decimal number gives null."""
+    trimmed = trim_space(text)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), trimmed.try_cast("double"))
 
 
 def map_coordinate(text: str | Column, digits: int = MAP_DIGITS) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermap.config import TRACKED_SPECIES, VISIT_KEY
-from covermap.functions.columns import degrees, is_visited, nan_to_null, utc_date, valid_score
+from covermap.config import MAX_SCORE, TRACKED_SPECIES, VISIT_KEY
+from covermap.functions.columns import degrees, is_visited, nan_to_null, utc_date
 from covermap.operators.clean import dedupe_records
 
 VERSION_COLUMNS = ["record_id", "source_file", "loaded_at", "sav_status", *TRACKED_SPECIES, "date"]
@@ -20,12 +20,12 @@ VERSION_COLUMNS = ["record_id", "source_file", "loaded_at", "sav_status", *TRACK
 
 def typed_survey(records: DataFrame, species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
     """Landed sheet rows as a typed table: dates, coordinates as numbers, NaN covers as
-    null, and visited, located and cover_ok flags."""
+    null, and visited, located and cover_ok flags. A cover is amiss if it lies outside 0 to 3."""
     rows = dedupe_records(records)
     lat = degrees("lat_dd")
     ok = None
     for s in species:
-        v = valid_score(s)
+        v = F.coalesce(nan_to_null(s).between(0.0, MAX_SCORE), F.lit(True))
         ok = v if ok is None else ok & v
     return rows.select(
         "record_id", "source_file", "file_row", "loaded_at",

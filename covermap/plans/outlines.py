@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermap.operators import kriging, ranking, spatial
 from covermap.sources import tables
+from covermap.sources.shapefiles import shapefile_features
 from covermap.sources.sinks import dataset_output, write_partitioned
 
 
@@ -14,6 +15,12 @@ def explode_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.explode_vertices(tables.cell_shapes(spark, tables_dir))
 
 
+def shapefile_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of all uploaded shapefile layers in State Plane feet; layers that can't be read
+    are listed with their problem."""
+    return shapefile_features(spark.read.parquet(f"{tables_dir}/shapefile_files.parquet"))
+
+
 def outline_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feet outlines converted to degrees and written as one vertex table per layer."""
     df = spatial.outline_build(tables.cell_shapes(spark, tables_dir))

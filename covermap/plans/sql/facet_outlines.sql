@@ -113,7 +113,9 @@ f_orders AS (
   SELECT region, display_date,
          CAST(dense_rank() OVER (PARTITION BY region ORDER BY display_date IS NULL, avg_s ASC NULLS LAST, display_date)
               AS INTEGER) AS facet_order
-  FROM (SELECT region, display_date, avg(survey_number) AS avg_s FROM f_codom GROUP BY region, display_date)
+  FROM (SELECT region, display_date, avg(survey_number) AS avg_s FROM f_codom c
+        WHERE EXISTS (SELECT 1 FROM f_dom d WHERE d.region = c.region AND d.display_date IS NOT DISTINCT FROM c.display_date)
+        GROUP BY region, display_date)
 ),
 facets AS (
 SELECT f.region, f.display_date, f.survey_number, o.facet_order

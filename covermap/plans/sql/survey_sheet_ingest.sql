@@ -16,5 +16,5 @@ SELECT record_id, source_file, file_row, loaded_at, CAST(timezone('UTC', date) A
        lat IS NOT NULL AS located,
        NOT coalesce(list_bool_or(list_transform(
              [chara, ceratophyllum, hydrilla, najas_guadalupensis, najas_marina, potamogeton, vallisneria, utricularia],
-             lambda v: v IS NOT NULL AND (isnan(v) OR v NOT IN (0, 1, 2, 3)))), false) AS cover_ok
+             lambda v: v IS NOT NULL AND NOT isnan(v) AND (v < 0 OR v > 3))), false) AS cover_ok
 FROM t

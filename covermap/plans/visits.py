@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermap.operators import visits
-from covermap.session import checkpoint_dir
 from covermap.sources import tables
-from covermap.sources.sinks import dataset_output, path_exists, write_partitioned
+from covermap.sources.sinks import dataset_output, read_runs, write_partitioned, write_run
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 
@@ -29,25 +28,13 @@ def merge_visit_batch(spark: SparkSession, batch: DataFrame, log_path: str) -> D
     """Merge a batch of landed rows into the visit version log at ``log_path`` and return
     the current-visit table.
 
-    The log holds distinct versions partitioned by region. Only the regions present in the
-    batch are rewritten: their stored versions are unioned with the batch, deduplicated and
-    checkpointed (cutting the read of the files about to be replaced), then written back with
-    dynamic partition overwrite. Repeating a batch, or merging batches in any order, leaves
-    the same log.
+    A merge appends the versions that the log doesn't hold yet, as a run of its own; nothing is
+    rewritten. Repeating a batch, or merging batches in any order, gives the same visits.
     """
     incoming = visits.visit_versions(batch)
-    if path_exists(spark, log_path):
-        stored = spark.read.schema(incoming.schema).parquet(log_path).select(*incoming.columns)
-        touched = incoming.select("region").distinct()
-        stored = stored.join(touched, "region", "left_semi")
-        merged = stored.unionByName(incoming).distinct()
-    else:
-        merged = incoming
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, log_path)
-    log = spark.read.schema(incoming.schema).parquet(log_path).select(*incoming.columns)
-    return visits.current_visits(log)
+    known = read_runs(spark, log_path, incoming.schema, latest=False)
+    write_run(incoming if known is None else incoming.subtract(known), log_path)
+    return visits.current_visits(read_runs(spark, log_path, incoming.schema, latest=False))
 
 
 def survey_visit_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,11 +26,14 @@ RINGS = T.ArrayType(T.ArrayType(XY))
 
 # Rings leave the decoding task as JSON text (exact for doubles) and are parsed by Spark.
 DECODED_SCHEMA = T.StructType([
+    T.StructField("folder", T.StringType()),
     T.StructField("layer", T.StringType()),
     T.StructField("record", T.IntegerType()),
     T.StructField("shape_id", T.LongType()),
     T.StructField("part_id", T.IntegerType()),
+    T.StructField("cell_name", T.StringType()),
     T.StructField("rings_json", T.StringType()),
+    T.StructField("problem", T.StringType()),
 ])
 
 
@@ -42,9 +45,10 @@ def decode_shp(content: bytes) -> list[tuple[int, list[list[tuple[float, float]]
     """(record number, rings) per record; rings is None for a null shape."""
     if len(content) < 100 or struct.unpack(">i", content[:4])[0] != 9994:
         raise UnreadableShapefile("not a shapefile header")
-    total = struct.unpack(">i", content[24:28])[0] * 2
+    end = struct.unpack(">i", content[24:28])[0] * 2
+    if len(content) < end:
+        raise UnreadableShapefile(f"cut off after {len(content)} of {end} bytes")
     pos, out = 100, []
-    end = min(total, len(content))
     while pos + 8 <= end:
         number, words = struct.unpack(">ii", content[pos:pos + 8])
         body = content[pos + 8: pos + 8 + words * 2]
@@ -88,7 +92,7 @@ def decode_dbf(content: bytes) -> list[dict[str, str]]:
             continue
         values, off = {}, 1
         for name, width in fields:
-            values[name] = rec[off:off + width].decode("latin-1").strip()
+            values[name] = rec[off:off + width].decode("utf-8", "replace").strip()
             off += width
         rows.append(values)
     return rows
@@ -115,6 +119,7 @@ def decode_layer(layer: str, shp: bytes, dbf: bytes | None) -> list[dict]:
         out.append({
             "layer": layer, "record": number,
             "shape_id": _number(row.get("SHAPE_ID")), "part_id": _number(row.get("PART_ID")),
+            "cell_name": row.get("CELL_NAME") or None,
             "rings_json": None if rings is None else json.dumps([[{"x": x, "y": y} for x, y in ring]
                                                                 for ring in rings]),
         })
@@ -124,24 +129,34 @@ def decode_layer(layer: str, shp: bytes, dbf: bytes | None) -> list[dict]:
 def _decode_groups(key, pdf):
     import pandas as pd
 
-    (layer,) = key
+    folder, layer = key
     files = {ext: bytes(c) for ext, c in zip(pdf["ext"], pdf["content"])}
-    if ".shp" not in files:
-        return pd.DataFrame(columns=[f.name for f in DECODED_SCHEMA.fields])
-    rows = decode_layer(layer, files[".shp"], files.get(".dbf"))
-    return pd.DataFrame(rows, columns=[f.name for f in DECODED_SCHEMA.fields])
+    try:
+        if "shp" not in files:
+            raise UnreadableShapefile("no geometry file")
+        rows = decode_layer(layer, files["shp"], files.get("dbf"))
+    except (UnreadableShapefile, struct.error, ValueError, IndexError) as exc:
+        rows = [{"layer": layer, "problem": str(exc)}]
+    return pd.DataFrame([{"folder": folder, **row} for row in rows], columns=[f.name for f in DECODED_SCHEMA.fields],
+                        dtype=object)
 
 
 def shapefile_features(files: DataFrame) -> DataFrame:
-    """Feature rows of every layer in ``files`` (columns ``path``, ``content``): layer (file
-    stem), record number, ``SHAPE_ID`` and ``PART_ID`` attributes, and rings."""
+    """Features of every layer in ``files`` (columns ``path``, ``content``).
+
+    A layer is the files of one folder and stem, whatever the case of their extensions. Each
+    feature has its folder, layer (the stem), record number, ``SHAPE_ID``, ``PART_ID`` and
+    ``CELL_NAME`` attributes, and rings. A layer that can't be read whole gives one row that
+    has nothing but its name and the ``problem``.
+    """
     ship_package(files.sparkSession)
-    base = F.regexp_extract("path", r"([^/]+)\.(shp|dbf)$", 1)
-    ext = F.concat(F.lit("."), F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1)))
-    parts = files.select(base.alias("layer"), ext.alias("ext"), "content").filter(F.col("ext").isin(".shp", ".dbf"))
-    decoded = parts.groupBy("layer").applyInPandas(_decode_groups, DECODED_SCHEMA)
-    return decoded.select("layer", "record", "shape_id", "part_id",
-                          F.from_json("rings_json", RINGS).alias("rings"))
+    named = r"^(.*?)([^/]+)\.(?i:(shp|dbf))$"
+    parts = files.filter(F.col("path").rlike(named)).select(
+        F.regexp_extract("path", named, 1).alias("folder"), F.regexp_extract("path", named, 2).alias("layer"),
+        F.lower(F.regexp_extract("path", named, 3)).alias("ext"), "content")
+    decoded = parts.groupBy("folder", "layer").applyInPandas(_decode_groups, DECODED_SCHEMA)
+    return decoded.select("folder", "layer", "record", "shape_id", "part_id", "cell_name",
+                          F.from_json("rings_json", RINGS).alias("rings"), "problem")
 
 
 def read_shapefiles(spark: SparkSession, pattern: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Writers for job outputs.
 
-Tables are written as Parquet partitioned by their natural key (region or layer) with
-dynamic partition overwrite: a rerun replaces exactly the partitions it recomputes and
-leaves the others in place.
+Tables are written as Parquet partitioned by their natural key (region or layer). Every run
+writes a folder of its own and then names it in a manifest, so a table always equals the input
+of its latest finished run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from covermap.session import output_dir
 
@@ -40,12 +44,37 @@ def rebalanced(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = "region",
-                      mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` partitioned by ``partition_by`` and return the table read back with the
-    original column order and types."""
-    cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (rebalanced(df, cols).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(path))
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+def write_run(df: DataFrame, path: str, partition_by: str = "region") -> str:
+    """Write ``df`` as a new run below ``path`` and return the run's name.
+
+    Each run has a folder of its own. Its name goes into the manifest once all is written, so
+    readers see either a whole run or none of it, and rows that left the input are gone. Files
+    are partitioned by a copy of the column, which leaves the column itself, empty texts
+    included, as it was.
+    """
+    run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{partition_by}_folder"
+    (rebalanced(df.withColumn(folder, F.col(partition_by)), [folder]).write.partitionBy(folder).parquet(f"{path}/{run}"))
+    manifest = df.sparkSession.createDataFrame([(run,)], "run string")
+    manifest.coalesce(1).write.mode("append").parquet(f"{path}/manifest")
+    return run
+
+
+def read_runs(spark: SparkSession, path: str, schema: StructType, latest: bool = True) -> DataFrame | None:
+    """The table of the latest finished run below ``path``, or the rows of all runs; None before
+    the first one."""
+    if not path_exists(spark, f"{path}/manifest/_SUCCESS"):
+        return None
+    runs = sorted(r[0] for r in spark.read.schema("run string").parquet(f"{path}/manifest").collect())
+    return _read(spark, schema, [f"{path}/{run}" for run in runs[-1 if latest else 0:]])
+
+
+def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    """Rows of whole run folders; the partition folders only group the files."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "region") -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and return it as written."""
+    run = write_run(df, path, partition_by)
+    return _read(df.sparkSession, df.schema, [f"{path}/{run}"])

@@ -9,8 +9,10 @@ the sheet's documented order.
 from __future__ import annotations
 
 import io
+import math
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree as ET
@@ -79,6 +81,11 @@ class UnreadableWorkbook(Exception):
     """The upload is not a complete, readable workbook archive."""
 
 
+# What the archive and XML readers raise on damaged bytes, wrong references and odd values.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, ValueError, LookupError, TypeError,
+          AttributeError, NotImplementedError, RuntimeError)
+
+
 def column_index(ref: str) -> int:
     """0-based column of a cell reference such as 'AA12'."""
     letters = _CELL_REF.match(ref).group(1)
@@ -96,7 +103,7 @@ def _open(content: bytes) -> zipfile.ZipFile:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         bad = zf.testzip()
-    except (zipfile.BadZipFile, EOFError, ValueError, OSError) as exc:
+    except DAMAGE as exc:
         raise UnreadableWorkbook(f"not a readable archive: {exc}") from exc
     if bad is not None:
         raise UnreadableWorkbook(f"corrupt part {bad}")
@@ -106,7 +113,7 @@ def _open(content: bytes) -> zipfile.ZipFile:
 def _read_xml(zf: zipfile.ZipFile, name: str):
     try:
         return ET.fromstring(zf.read(name))
-    except (KeyError, ET.ParseError, zipfile.BadZipFile, EOFError, OSError) as exc:
+    except DAMAGE as exc:
         raise UnreadableWorkbook(f"cannot read part {name}: {exc}") from exc
 
 
@@ -135,10 +142,7 @@ def iter_sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Itera
     """Stream (row number, {column: (kind, value)}) for every row element of a sheet; kind is
     'n' for a number cell, 's' for text and 'b' for a boolean."""
     try:
-        handle = zf.open(part)
-    except KeyError as exc:
-        raise UnreadableWorkbook(f"missing sheet part {part}") from exc
-    try:
+        handle, number = zf.open(part), 0
         for _, elem in ET.iterparse(handle, events=("end",)):
             if elem.tag != f"{MAIN_NS}row":
                 continue
@@ -159,9 +163,10 @@ def iter_sheet_rows(zf: zipfile.ZipFile, part: str, strings: list[str]) -> Itera
                     cells[col] = ("b", v is not None and v.text == "1")
                 elif v is not None and v.text is not None:
                     cells[col] = ("n", float(v.text))
-            yield int(elem.get("r")), cells
+            number = int(elem.get("r") or number + 1)
+            yield number, cells
             elem.clear()
-    except (ET.ParseError, zipfile.BadZipFile, EOFError, OSError, ValueError) as exc:
+    except DAMAGE as exc:
         raise UnreadableWorkbook(f"cannot read sheet: {exc}") from exc
 
 
@@ -175,9 +180,10 @@ def read_number(cell: tuple[str, object] | None) -> tuple[float | None, bool]:
     if kind == "b":
         return float(value), False
     try:
-        return float(str(value).strip()), False
+        number = float(str(value).strip())
     except ValueError:
         return None, True
+    return (number, False) if math.isfinite(number) else (None, True)
 
 
 def read_text(cell: tuple[str, object] | None) -> str | None:
@@ -192,9 +198,11 @@ def read_text(cell: tuple[str, object] | None) -> str | None:
 
 
 def serial_to_date(serial: float | None) -> date | None:
-    if serial is None:
+    """Day of a sheet's serial number; null where it is none that a calendar has."""
+    try:
+        return None if serial is None else SERIAL_EPOCH + timedelta(days=int(serial // 1))
+    except (OverflowError, ValueError):
         return None
-    return SERIAL_EPOCH + timedelta(days=int(serial // 1))
 
 
 def decode_rows(file_id: int, content: bytes) -> Iterator[dict]:

@@ -84,3 +84,18 @@ def test_upload_stream_ingests_each_upload_once(spark, scratch):
     assert got == [(1, 2), (1, 3), (1, 4), (2, 2)]
     assert sorted(r.file_id for r in spark.read.parquet(rejected).collect()) == [3, 4]
     assert tables.WORKBOOK_FILES_SCHEMA.names == schema.names
+
+
+def test_any_damage_only_costs_the_damaged_upload():
+    # Deliberately corrupted uploads, made up for the test: one byte flipped at a time.
+    good = bytes(uploads()[0]["content"])
+    for at in range(40, len(good) - 1, max(1, len(good) // 150)):
+        damaged = good[:at] + bytes([good[at] ^ 0xFF]) + good[at + 1:]
+        *_, audit = workbooks.decode_upload(1, "x.xlsx", len(damaged), damaged)
+        assert audit["kind"] == "audit" and (audit["readable"] or audit["reason"])
+
+
+def test_dates_outside_the_calendar_are_null():
+    # Made-up sheet rows with impossible dates.
+    content = workbook_bytes([visit_row(9e9, "A", "S1", 1, COVERS), visit_row("nan", "A", "S2", 1, COVERS)])
+    assert [r["obs_date"] for r in workbooks.decode_rows(1, content)] == [None, None]
