@@ -11,10 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermap.llm.shared import stored
+
 # Notices by which projects state their licence, by SPDX identifier.
 STATEMENTS = {
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
@@ -32,6 +35,7 @@ STATEMENTS = {
     "MIT": ["Released under the MIT License."],
     "MPL-2.0": ["This work is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+COMMON_WORDS = {"by", "general", "is", "of", "public", "subject", "terms", "the", "this", "to", "under", "work"}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[a-z]+|[0-9]+"
 
@@ -50,12 +54,12 @@ def statement_terms(statements: dict[str, list[str]]) -> tuple[list[tuple[str, i
 
 def telling_terms(rows: list[tuple[str, int, str, float]], least: float) -> list[str]:
     """Terms of which a line must hold one to come within ``least`` of any statement: without
-    them, the terms left over in each statement weigh too little. Long terms come first, as
-    running text seldom has them."""
+    them, the terms left over in each statement weigh too little. Terms that running text
+    seldom has come first."""
     found = set()
     for i in {r[1] for r in rows}:
         left = 1.0
-        for _, _, term, weight in sorted((r for r in rows if r[1] == i), key=lambda r: (-len(r[2]), r[2])):
+        for _, _, term, weight in sorted((r for r in rows if r[1] == i), key=lambda r: (r[2] in COMMON_WORDS, -len(r[2]), r[2])):
             if left < least**2 - 1e-9:
                 break
             found.add(term)
@@ -63,6 +67,18 @@ def telling_terms(rows: list[tuple[str, int, str, float]], least: float) -> list
     return sorted(found)
 
 
+def _possible(line: Column, rows: list[tuple[str, int, str, float]], least: float) -> Column:
+    """Whether a line holds enough of some statement to come within ``least`` of it: the terms
+    that both have must make up that share of the statement's vector."""
+    def most(terms: Column) -> Column:
+        shared = [reduce(Column.__add__, [F.when(F.array_contains(terms, t), w**2).otherwise(0.0) for _, k, t, w in rows if k == i])
+                  for i in sorted({r[1] for r in rows})]
+        return F.greatest(*shared)
+
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(f"({TERM})"), F.lit(1)))
+    return F.get(F.transform(F.array(terms), most), 0) >= least**2 - 1e-9
+
+
 def stated_licences(files: DataFrame, statements: dict[str, list[str]] = STATEMENTS, least: float = 0.8) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of each licence that a file's text states.
 
@@ -74,14 +90,14 @@ def stated_licences(files: DataFrame, statements: dict[str, list[str]] = STATEME
     weights = {t: w for _, _, t, w in rows}
     frequency = Counter(t for _, _, t, _ in rows)
     telling = r"(?i)(?<![a-z0-9])(" + "|".join(telling_terms(rows, least)) + r")(?![a-z0-9])"
-    lines = (files.filter(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "said"))
-             .filter(F.col("said").rlike(telling)))
+    lines = stored(files.filter(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "said"))
+             .filter(F.col("said").rlike(telling)).filter(_possible(F.col("said"), rows, least)))
     terms = (lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("said"), F.lit(f"({TERM})"), F.lit(1))).alias("term"))
              .groupBy("path", "line", "term").count())
     n = len({r[1] for r in rows})
     inverse = spark.createDataFrame([(t, math.log((1 + n) / (1 + frequency[t])) + 1) for t in sorted(weights)],
                                     "term string, inverse double")
-    weighed = terms.join(inverse, "term", "left").select(
+    weighed = stored(terms).join(inverse, "term", "left").select(
         "path", "line", "term", (F.col("count") * F.coalesce("inverse", F.lit(foreign))).alias("of_line"))
     known = spark.createDataFrame(rows, "licence string, statement int, term string, weight double")
     lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("of_line") ** 2)).alias("length"))
@@ -108,8 +124,8 @@ def licence_of_files(files: DataFrame, statements: dict[str, list[str]] = STATEM
     nothing, and rows that repeat a path count as one file.
     """
     files = files.select("path", "text").filter("path is not null")
-    stated = stated_licences(files, statements, least).groupBy("path").agg(
-        F.sort_array(F.collect_set("licence")).alias("licences"), F.max("similarity").alias("similarity"))
+    stated = stored(stated_licences(files, statements, least).groupBy("path").agg(
+        F.sort_array(F.collect_set("licence")).alias("licences"), F.max("similarity").alias("similarity")))
     above = (stated.filter(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE))
              .groupBy(_directory(F.col("path")).alias("directory"))
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("licences")))).alias("licences"),
