@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
 from covermap.operators import clean, ranking, reshape
-from covermap.session import checkpoint_dir
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import path_exists, rebalanced
-
-DEFAULT_FILES_PER_TRIGGER = 1
-
+from covermap.sources.sinks import read_runs, rebalanced, write_partitioned, write_run
 
+DEFAULT_FILES_PER_TRIGGER = 16
 
 
 def sheet_row_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -63,23 +60,25 @@ def survey_stream_ingest(spark: SparkSession, source: str, target: str, checkpoi
     return _run(writer, available_now)
 
 
-def merge_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the stored rows of the keys in ``batch`` with the batch rows (update-mode
-    output carries each group's full current values, so repeating a batch writes the same
-    table). For small keyed tables (bounded by regions x surveys or days)."""
+def merge_keyed(batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None) -> DataFrame:
+    """Replace the stored rows of the keys in ``batch`` (or in ``replaced``) with the batch rows
+    and return the whole table.
+
+    Update-mode output carries each group's full current values, so repeating a batch writes the
+    same table. Each merge writes a run of its own and leaves the last one in place until it is
+    complete: a crash at any moment loses nothing. For tables bounded by surveys, sites or days.
+    """
     spark = batch.sparkSession
-    merged = batch
-    if path_exists(spark, path):
-        stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns)
-        updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    merged, known = batch, read_runs(spark, path, batch.schema)
+    if known is not None:
+        updated = (batch if replaced is None else replaced).select(*[F.col(k).alias(f"__{k}") for k in keys])
         cond = None
         for k in keys:
-            c = stored[k].eqNullSafe(updated[f"__{k}"])
+            c = known[k].eqNullSafe(updated[f"__{k}"])
             cond = c if cond is None else cond & c
-        merged = stored.join(updated, cond, "left_anti").unionByName(batch)
-    # Cut the read of the files about to be replaced.
-    checkpoint_dir(spark)
-    merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)
+        merged = known.join(updated, cond, "left_anti").unionByName(batch)
+    write_run(merged, path)
+    return read_runs(spark, path, batch.schema)
 
 
 def survey_statistics_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
@@ -153,19 +152,23 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     rows = clean.drop_unvisited(clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry))
     paths = {"stats": f"{state}/stats", "presence": f"{state}/presence"}
 
+    kept = {"stats": survey_statistics_stream(rows), "presence": survey_presence_stream(rows)}
+
     def rebuild() -> None:
-        if path_exists(spark, paths["stats"]) and path_exists(spark, paths["presence"]):
-            rebuilt = summary_from_state(spark.read.parquet(paths["stats"]), spark.read.parquet(paths["presence"]))
-            rebalanced(rebuilt, ["region"]).write.mode("overwrite").partitionBy("region").parquet(out)
+        stats, presence = (read_runs(spark, paths[name], agg.schema) for name, agg in kept.items())
+        if stats is not None and presence is not None:
+            write_run(summary_from_state(stats, presence), out)
 
     def merge_into(name: str):
         def process(batch: DataFrame, epoch_id: int) -> None:
             merge_keyed(batch, paths[name], keys)
+            if not available_now:
+                rebuild()
         return process
 
     writers = [conflict_stream(rows).writeStream.outputMode("update").foreachBatch(fail_on_conflicts)
                .option("checkpointLocation", f"{checkpoint}/conflicts")]
-    for name, agg in (("stats", survey_statistics_stream(rows)), ("presence", survey_presence_stream(rows))):
+    for name, agg in kept.items():
         writers.append(agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
                        .option("checkpointLocation", f"{checkpoint}/{name}"))
     # The three queries are independent until the rebuild, so they run side by side.
@@ -182,29 +185,6 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     return queries
 
 
-def merge_regions(batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Merge update-mode rows into a keyed table partitioned by region: only the regions in
-    the batch are read and rewritten. Returns the merged rows of those regions."""
-    spark = batch.sparkSession
-    merged = batch
-    if path_exists(spark, path):
-        touched = batch.select("region").distinct()
-        stored = spark.read.schema(batch.schema).parquet(path).select(*batch.columns).join(
-            touched, "region", "left_semi")
-        updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = stored[k].eqNullSafe(updated[f"__{k}"])
-            cond = c if cond is None else cond & c
-        merged = stored.join(updated, cond, "left_anti").unionByName(batch)
-    # Cut the read of the partitions about to be replaced.
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (rebalanced(merged, ["region"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("region").parquet(path))
-    return merged
-
-
 def streaming_dominant_species(spark: SparkSession, source: str, registry: DataFrame, state: str, out: str,
                                checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                                available_now: bool = True):
@@ -218,10 +198,11 @@ def streaming_dominant_species(spark: SparkSession, source: str, registry: DataF
     partials = ranking.site_survey_partials(rows)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        regions = merge_regions(batch, state, ranking.SITE_SURVEY)
-        picks = ranking.dominant_from_partials(regions)
-        (rebalanced(picks, ["region"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("region").parquet(out))
+        # Landed first, so that the stream's state is read once.
+        changed = write_partitioned(batch, f"{state}/changed")
+        touched = changed.select("region").distinct()
+        parts = merge_keyed(changed, f"{state}/parts", ranking.SITE_SURVEY).join(touched, "region", "left_semi")
+        merge_keyed(ranking.dominant_from_partials(parts), out, ["region"], replaced=touched)
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))

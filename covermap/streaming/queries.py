@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermap.operators import ranking, summary
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import dataset_output, path_exists
+from covermap.sources.sinks import dataset_output, path_exists, read_runs
 from covermap.streaming import jobs
 
 
@@ -25,6 +25,12 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> dict[str, str]:
     return {k: f"{base}/{k}" for k in ("checkpoint", "state", "out")}
 
 
+def _maintained(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The latest finished version of a table that a stream maintains; empty before the first."""
+    table = read_runs(spark, path, like.schema)
+    return spark.createDataFrame([], like.schema) if table is None else table
+
+
 def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], like.schema)
@@ -46,7 +52,7 @@ def streaming_species_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     jobs.streaming_species_summary(spark, _table_stream_source(tables_dir, "sav_records"), registry,
                                    p["state"], p["out"], p["checkpoint"])
     like = summary.abundance_and_frequency(tables.sav_records(spark, tables_dir), registry)
-    return _read(spark, p["out"], like)
+    return _maintained(spark, p["out"], like)
 
 
 def streaming_dominant_species(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def streaming_dominant_species(spark: SparkSession, tables_dir: str) -> DataFram
     jobs.streaming_dominant_species(spark, _table_stream_source(tables_dir, "sav_records"), registry,
                                     p["state"], p["out"], p["checkpoint"])
     like = ranking.dominant_species(tables.sav_records(spark, tables_dir), registry)
-    return _read(spark, p["out"], like)
+    return _maintained(spark, p["out"], like)
 
 
 def streaming_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def streaming_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _paths(spark, tables_dir, "streaming_arrival_counts")
     jobs.streaming_arrival_counts(spark, _table_stream_source(tables_dir, "sav_records"), p["out"], p["checkpoint"])
     like = jobs.arrival_counts(tables.sav_records(spark, tables_dir))
-    return _read(spark, p["out"], like)
+    return _maintained(spark, p["out"], like)
 
 
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

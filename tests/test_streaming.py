@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from covermap.operators import ranking, summary
 from covermap.sources import tables
+from covermap.sources.sinks import read_runs
 from covermap.streaming import jobs
 
 import fixtures
@@ -81,17 +82,17 @@ def test_sheet_streams_match_batch_jobs_across_restarts(spark, scratch):
     assert typed.select("record_id").distinct().count() == 12
 
     expect = summary.abundance_and_frequency(records, reg)
-    got = spark.read.parquet(out["sum"]).select(*expect.columns)
+    got = read_runs(spark, out["sum"], expect.schema)
     ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expect.collect()])
     assert ok, msg
 
     expect = ranking.dominant_species(records, reg)
-    got = spark.read.parquet(out["dom"]).select(*expect.columns)
+    got = read_runs(spark, out["dom"], expect.schema)
     ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expect.collect()])
     assert ok, msg
     assert "2020 Jan" not in {r.display_date for r in got.collect()}
 
-    arrivals = spark.read.parquet(out["arrivals"])
+    arrivals = read_runs(spark, out["arrivals"], jobs.arrival_counts(records).schema)
     assert arrivals.groupBy().sum("n_rows").first()[0] == 12
     late = sum(1 for r in all_rows() if r["date"] is not None
                and (r["loaded_at"].date() - r["date"].date()).days > 60)
