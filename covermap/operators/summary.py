@@ -61,6 +61,9 @@ def species_statistics(rows: DataFrame, keys: list[str] = SURVEY_KEY,
     )
 
 
+CONFLICT = "rows agree except in tracked covers"
+
+
 def distinct_visits(rows: DataFrame) -> DataFrame:
     """Distinct visit contents with tracked covers zero-filled, comparing every column except
     the landing identifiers (nulls compare equal)."""
@@ -87,7 +90,7 @@ def checked_distinct_visits(rows: DataFrame, species: tuple[str, ...] = TRACKED_
         differ = d if differ is None else differ | d
     named = F.to_json(F.struct(*[F.col(c) for c in ("region", "site", "survey_number", "source_file", "date")
                                  if c in non_cover]))
-    msg = F.concat(F.lit("rows agree except in tracked covers: "), named)
+    msg = F.concat(F.lit(f"{CONFLICT}: "), named)
     guard = F.when(differ, F.raise_error(msg)).otherwise(F.lit(True))
     return grouped.filter(guard).select(*non_cover, *species)
 

@@ -46,9 +46,25 @@ def abundance_and_frequency_table(spark: SparkSession, tables_dir: str) -> DataF
 
 def abundance_and_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region, survey and species statistics, written by region. Fails on rows that agree
-    except in tracked covers."""
+    except in tracked covers, and then lists all of them in a table of their own."""
     df = abundance_and_frequency_table(spark, tables_dir)
-    return write_partitioned(df, dataset_output(spark, tables_dir, "abundance_and_frequency"))
+    try:
+        return write_partitioned(df, dataset_output(spark, tables_dir, "abundance_and_frequency"))
+    except Exception as exc:
+        if summary.CONFLICT not in str(exc):
+            raise
+        raise _conflicts(spark, tables_dir) from exc
+
+
+def _conflicts(spark: SparkSession, tables_dir: str, shown: int = 100) -> ValueError:
+    """An error that names the conflicting groups and the table that holds the whole list."""
+    records, registry = _inputs(spark, tables_dir)
+    path = dataset_output(spark, tables_dir, "conflicting_rows")
+    found = write_partitioned(quality.conflicting_duplicates(
+        clean.drop_unvisited(clean.registered_regions(records, registry))), path)
+    keys = found.select("region", "site", "survey_number").distinct()
+    names = "; ".join("/".join(map(str, row)) for row in keys.orderBy(*keys.columns).limit(shown).collect())
+    return ValueError(f"{summary.CONFLICT} ({keys.count()} visits, all listed in {path}): {names}")
 
 
 def presence_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
-from covermap.operators import clean, ranking, reshape
+from covermap.operators import clean, ranking, reshape, summary
 from covermap.sources import tables, workbooks
 from covermap.sources.sinks import read_runs, rebalanced, write_partitioned, write_run
 
@@ -111,15 +111,15 @@ def conflict_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
 
 
 def fail_on_conflicts(batch: DataFrame, epoch_id: int) -> None:
-    """Stop the stream, naming a group, when rows agree except in tracked covers."""
+    """Stop the stream, naming the groups, when rows agree except in tracked covers."""
     differ = None
     for s in TRACKED_SPECIES:
         d = F.col(f"__lo_{s}") != F.col(f"__hi_{s}")
         differ = d if differ is None else differ | d
     bad = batch.filter(differ).select(
-        "region", "site", "survey_number", "source_file", "date").limit(1).collect()
+        "region", "site", "survey_number", "source_file", "date").limit(100).collect()
     if bad:
-        raise ValueError(f"rows agree except in tracked covers: {bad[0].asDict()}")
+        raise ValueError(f"{summary.CONFLICT}: " + "; ".join(str(row.asDict()) for row in bad))
 
 
 def summary_from_state(stats: DataFrame, presence: DataFrame, species=TRACKED_SPECIES) -> DataFrame:

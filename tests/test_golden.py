@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from covermap.operators import figures, ranking, spatial, summary
+from covermap.plans import summaries
 from covermap.sources import tables
 
 import fixtures
@@ -105,6 +106,17 @@ def test_conflicting_rows_fail_the_summary(spark, scratch):
     assert "agree except in tracked covers" in str(err.value)
 
 
+def test_a_failed_summary_names_all_conflicting_visits(spark, scratch):
+    rows = fixtures.golden_records()
+    for i, at in enumerate((0, 9)):
+        rows.append(dict(rows[at], record_id=9000 + i, chara=3.0, hydrilla=3.0))
+    folder = fixtures.write_tables(spark, scratch, rows)
+    with pytest.raises(ValueError) as err:
+        summaries.abundance_and_frequency(spark, folder)
+    for at in (0, 9):
+        assert "/".join(str(rows[at][k]) for k in ("region", "site", "survey_number")) in str(err.value)
+
+
 def test_missing_date_nulls_the_survey_label(spark, scratch):
     rows = fixtures.golden_records()
     rows[0]["date"] = None
