@@ -4,8 +4,8 @@ Points are combined per distinct map position first (mean value and count), so t
 region and month is bounded by the cell's extent on the 0.001-degree map lattice rather than
 by the number of visits. Each group then runs as one vectorised pandas task: an exponential
 semivariogram is fitted to the binned empirical semivariogram, and every grid node is
-predicted by ordinary kriging from its nearest positions (a moving neighbourhood), with the
-kriging variance as the uncertainty.
+predicted by ordinary kriging from all positions, with the kriging variance as the uncertainty.
+One system of equations serves all nodes of a group.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ KRIGING_SCHEMA = (
 )
 
 
-def fit_exponential(xs, ys, vs, n_bins: int = 12):
+def fit_exponential(xs, ys, vs, n_bins: int = 24):
     """Nugget, partial sill and range of an exponential semivariogram fitted by least squares
     to binned half squared differences (grid search over the range)."""
     import numpy as np
@@ -37,13 +37,10 @@ def fit_exponential(xs, ys, vs, n_bins: int = 12):
     var = float(np.var(vs)) if len(vs) > 1 else 0.0
     if len(d) == 0 or d.max() == 0 or var == 0:
         return var, 0.0, 1.0
-    edges = np.linspace(0, d.max() / 2, n_bins + 1)
-    idx = np.digitize(d, edges) - 1
-    keep = (idx >= 0) & (idx < n_bins)
-    if not keep.any():
-        return var, 0.0, 1.0
-    sums = np.bincount(idx[keep], weights=g[keep], minlength=n_bins)
-    cnts = np.bincount(idx[keep], minlength=n_bins)
+    edges = np.linspace(0, d.max(), n_bins + 1)
+    idx = np.minimum(np.digitize(d, edges) - 1, n_bins - 1)
+    sums = np.bincount(idx, weights=g, minlength=n_bins)
+    cnts = np.bincount(idx, minlength=n_bins)
     ok = cnts > 0
     h = ((edges[:-1] + edges[1:]) / 2)[ok]
     gamma = sums[ok] / cnts[ok]
@@ -63,9 +60,6 @@ def fit_exponential(xs, ys, vs, n_bins: int = 12):
     return c0, c, a
 
 
-NEIGHBOURS = 24
-
-
 def _krige_group(key, pdf):
     import numpy as np
     import pandas as pd
@@ -84,31 +78,21 @@ def _krige_group(key, pdf):
     ky = np.arange(math.floor(round(ys.min() * 1000, 6)), math.ceil(round(ys.max() * 1000, 6)) + 1)
     gx = np.repeat(kx / 1000.0, len(ky))
     gy = np.tile(ky / 1000.0, len(kx))
-    k = min(NEIGHBOURS, len(xs))
-    preds = np.empty(len(gx))
-    variances = np.empty(len(gx))
-    chunk = max(1, 2_000_000 // max(1, len(xs)))
-    for s in range(0, len(gx), chunk):
-        cx, cy = gx[s:s + chunk], gy[s:s + chunk]
-        d = np.sqrt((cx[:, None] - xs[None, :]) ** 2 + (cy[:, None] - ys[None, :]) ** 2)
-        near = np.argpartition(d, k - 1, axis=1)[:, :k] if k < len(xs) else np.tile(np.arange(len(xs)), (len(cx), 1))
-        px, py, pv = xs[near], ys[near], vs[near]
-        dd = np.sqrt((px[:, :, None] - px[:, None, :]) ** 2 + (py[:, :, None] - py[:, None, :]) ** 2)
-        m = len(cx)
-        system = np.ones((m, k + 1, k + 1))
-        system[:, :k, :k] = cov(dd)
-        system[:, k, k] = 0.0
-        rhs = np.ones((m, k + 1))
-        rhs[:, :k] = cov(np.take_along_axis(d, near, axis=1))
-        if nugget + sill == 0:
-            preds[s:s + chunk] = pv.mean(axis=1)
-            variances[s:s + chunk] = 0.0
-            continue
-        system[:, :k, :k] += np.eye(k)[None] * 1e-10 * (nugget + sill)
-        sol = np.linalg.solve(system, rhs[:, :, None])[:, :, 0]
-        weights, mu = sol[:, :k], sol[:, k]
-        preds[s:s + chunk] = (weights * pv).sum(axis=1)
-        variances[s:s + chunk] = np.maximum((nugget + sill) - (weights * rhs[:, :k]).sum(axis=1) - mu, 0.0)
+    n, total = len(xs), nugget + sill
+    preds = np.full(len(gx), vs.mean())
+    variances = np.zeros(len(gx))
+    if total > 0:
+        system = np.ones((n + 1, n + 1))
+        system[:n, :n] = cov(np.hypot(xs[:, None] - xs, ys[:, None] - ys)) + np.eye(n) * 1e-10 * total
+        system[n, n] = 0.0
+        inverse = np.linalg.inv(system)
+        chunk = max(1, 2_000_000 // n)
+        for s in range(0, len(gx), chunk):
+            rhs = np.ones((len(gx[s:s + chunk]), n + 1))
+            rhs[:, :n] = cov(np.hypot(gx[s:s + chunk, None] - xs, gy[s:s + chunk, None] - ys))
+            weights = rhs @ inverse
+            preds[s:s + chunk] = weights[:, :n] @ vs
+            variances[s:s + chunk] = np.maximum(total - (weights * rhs).sum(axis=1), 0.0)
     return pd.DataFrame({
         "region": region, "display_date": display_date, "gx": gx, "gy": gy, "n_points": n_points,
         "prediction": preds, "variance": variances, "nugget": nugget, "sill": nugget + sill, "range_deg": rng,

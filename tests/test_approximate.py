@@ -76,3 +76,13 @@ def test_kriging_beats_the_mean_on_held_out_points(spark):
     assert err_krige < 0.25 * err_mean
     for x, y in train[:20]:
         assert grid[(round(x, 3), round(y, 3))][0] == pytest.approx(field(x, y), abs=0.05)
+
+
+def test_every_position_counts_in_kriging(spark):
+    # Made-up points: 24 near the origin and a 25th further away, whose value changes.
+    def corner(value):
+        points = [("R", "m", i % 5 / 1000, i // 5 / 1000, float(i % 3)) for i in range(24)] + [("R", "m", 0.012, 0.012, value)]
+        df = spark.createDataFrame(points, "region string, display_date string, x double, y double, total_cover double")
+        return next(r.prediction for r in kriging.cover_kriging_surface(df).collect() if (r.gx, r.gy) == (0.005, 0.005))
+
+    assert corner(1.0) != pytest.approx(corner(9.0), abs=1e-6)
