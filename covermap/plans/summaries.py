@@ -18,8 +18,10 @@ from covermap.sources import tables
 from covermap.sources.sinks import dataset_output, write_partitioned
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tables.sav_records(spark, tables_dir), tables.cell_registry(spark, tables_dir)
+def _inputs(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Landed rows, of chosen regions if given, and the cell registry."""
+    records = tables.sav_records(spark, tables_dir)
+    return (records if regions is None else clean.filter_regions(records, regions)), tables.cell_registry(spark, tables_dir)
 
 
 def tidy_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,9 +40,9 @@ def long_cover_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("species_ord").cast("int").alias("species_ord"), "cover")
 
 
-def abundance_and_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-survey species summary, not written."""
-    records, registry = _inputs(spark, tables_dir)
+def abundance_and_frequency_table(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """The per-survey species summary of all registered cells or of chosen ones, not written."""
+    records, registry = _inputs(spark, tables_dir, regions)
     return summary.abundance_and_frequency(records, registry)
 
 

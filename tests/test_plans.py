@@ -9,6 +9,7 @@ import os
 import pytest
 
 from covermap.operators import history, ranking, spatial, summary
+from covermap.plans import sites, summaries
 from covermap.sources import tables
 
 
@@ -59,3 +60,12 @@ def test_species_statistics_aggregate_before_unpivot(inputs):
     plan = physical(summary.species_statistics(rows))
     # The generator that unpivots species sits above the last exchange.
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_chosen_regions_are_filtered_in_the_scan(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    for job in (summaries.abundance_and_frequency_table, sites.dominant_species, sites.codominant_species):
+        chosen = job(spark, tables_dir, regions=["STA1W_5B"])
+        assert "In(region, [STA1W_5B])" in physical(chosen) or "EqualTo(region,STA1W_5B)" in physical(chosen)
+        expected = job(spark, tables_dir).filter("region = 'STA1W_5B'")
+        assert chosen.count() == expected.count() > 0
