@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from covermap.llm.components import connected_components
 from covermap.llm.shared import in_tasks, stored, tasks
-from covermap.llm.words import distinct, mix, mix_one, shingle_set, text_slices, word_hashes
+from covermap.llm.words import mix, mix_one, shingle_set, text_slices, word_hashes
 
 FLUSH_TILES = 400_000
 
