@@ -16,7 +16,8 @@ Every pair of documents that is similar enough is found; nothing is estimated.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -48,21 +49,32 @@ def band_edges(limit: int = 1 << 40) -> np.ndarray:
 _EDGES = band_edges()
 
 
+@cache
 def band_plan(band: int, percent: int) -> tuple[int, int]:
     """Number of parts of a band, and how many empty parts a set may leave unlisted.
 
     The band holds the pairs whose smaller set has a size of the band. ``d`` is the most
     shingles in which such a pair can differ. With ``d + 1 + spare`` parts a pair agrees on
     more than ``spare`` of them, so a set with at most ``spare`` empty parts always shares a
-    filled one. Bands in which only equal sets are similar have no parts.
+    filled one. An empty part says nothing about a text, and a tile of it would gather
+    unrelated sets; so ``spare`` is two standard deviations above the number of empty parts
+    that the band's smallest sets are expected to have. Very small sets have no such number
+    and list their empty parts. Bands in which only equal sets are similar have no parts.
     """
     smaller = int(_EDGES[band + 1]) - 1
     larger = 100 * smaller // percent
     d = (smaller + larger) * (100 - percent) // (100 + percent)
     if larger == smaller or not d:
         return 0, 0
-    spare = 1 if d < 10 else 2 + d // 100
-    return d + 1 + spare, spare
+    spare = 1
+    while spare <= d:
+        parts = d + 1 + spare
+        empty = parts * exp(-int(_EDGES[band]) / parts)
+        needed = ceil(empty + 2 * sqrt(empty))
+        if needed <= spare:
+            return parts, spare
+        spare = needed
+    return d + 2, 1
 
 
 def set_tiles(shingles: np.ndarray, percent: int) -> np.ndarray:
