@@ -7,10 +7,11 @@ Every pair of documents that is similar enough is found; nothing is estimated.
    hash range and the content that a set has in that part. In a band, two similar sets differ
    in at most ``d`` shingles; over ``d + 1`` parts they agree on at least one part, and so
    share a tile. Long boilerplate doesn't fill a tile: all else in that part must agree too.
-3. In each tile, classes are compared with one pivot. What links to a pivot joins its
-   component, and only pairs from different components are compared after that, all of them.
-4. A comparison first bounds the overlap from above by the bits in which two hashed bitmaps
-   differ, then intersects the sorted shingle arrays exactly.
+3. Each class is compared with one pivot. What links to a pivot joins its component, and only
+   classes of one tile from different components are compared after that, all of them, in
+   blocks of bounded size.
+4. A comparison within a block first bounds the overlap from above by the bits in which two
+   hashed bitmaps differ, then intersects the sorted shingle arrays exactly.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ from pyspark.sql import functions as F
 from covermap.llm.components import connected_components
 from covermap.llm.shared import in_tasks, stored, tasks
 from covermap.llm.words import mix, mix_one, shingle_set, text_slices, word_hashes
+from covermap.session import ship_package
 
 FLUSH_TILES = 400_000
+BLOCK_CLASSES = 1000
+BLOCK_SHINGLES = 1_000_000
 
 SETS = "doc_id long, n_shingles long, class long"
 TILES = "part int, tiles binary, classes binary"
-MEMBERS = "tile long, class long, pivot long"
-CONTENT = "class long, n long, bitmap binary, text string"
+MEMBERS = "class long, pivot long, tiles long"
+CONTENT = "class long, n long, text string"
+LINKS = "a long, b long"
 
 
 # ---- size bands and tiles -------------------------------------------------------------
@@ -108,29 +113,26 @@ def set_class(shingles: np.ndarray) -> int:
 
 # ---- bitmaps and exact overlap --------------------------------------------------------
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Hashed bitmap with about four bits for each shingle, 64 at least."""
-    words = 1
-    while words * 64 < 4 * len(shingles):
-        words *= 2
-    slots = shingles % np.uint64(words * 64)
-    bits = np.zeros(words * 64, dtype=np.uint8)
-    bits[slots.astype(np.int64)] = 1
-    return np.packbits(bits, bitorder="little").view(np.uint64)
-
-
-def overlap_bound(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> int:
-    """Most shingles that two sets can share: every bit that only one bitmap has stands for a
-    shingle that only that set has. The longer bitmap is folded onto the shorter."""
-    if len(a) < len(b):
-        a, b, n_a, n_b = b, a, n_b, n_a
-    folded = np.bitwise_or.reduce(a.reshape(-1, len(b)), axis=0)
-    only_a = int(np.bitwise_count(folded & ~b).sum())
-    only_b = int(np.bitwise_count(b & ~folded).sum())
-    return min(n_a - only_a, n_b - only_b)
-
-
-def similar(overlap: int, n_a: int, n_b: int, percent: int) -> bool:
+def bitmap_words(n: int) -> int:
+    """64-bit words of the bitmap of a set of ``n``: a power of two, two bits a shingle or more."""
+    return 1 << max(0, (2 * n - 1) // 64).bit_length()
+
+
+def bitmap(shingles: np.ndarray, words: int) -> np.ndarray:
+    """Hashed bitmap of a set. Each shingle flips one bit, so two sets differ in at least as
+    many shingles as their bitmaps differ in bits."""
+    slots = (shingles % np.uint64(words * 64)).astype(np.int64)
+    flips = np.bincount(slots, minlength=words * 64).astype(np.uint8) & 1
+    return np.packbits(flips, bitorder="little").view(np.uint64)
+
+
+def overlap_bounds(one: np.ndarray, others: np.ndarray, n_one: int, n_others: np.ndarray) -> np.ndarray:
+    """Most shingles that one set can share with each of the others, from their bitmaps."""
+    return (n_one + n_others - np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)) // 2
+
+
+def similar(overlap, n_a, n_b, percent: int):
+    """Whether sets of these sizes and overlap are similar enough; takes numbers or arrays."""
     return 100 * overlap >= percent * (n_a + n_b - overlap)
 
 
@@ -203,19 +205,22 @@ def _read_tiles(batches, size, percent, parts):
 
 
 def _match_tiles(batches):
-    """Members of the tiles that hold more than one class, each with the tile's pivot.
+    """Classes that share tiles with a pivot, and how many.
 
-    Only the first class of each tile is remembered, so a tile of any size takes no more
-    memory than a tile of one. New tiles are merged into the remembered ones when they have
-    grown to as many.
+    A tile's pivot is the first class seen in it, and only that is remembered, so a tile of any
+    size takes no more memory than a tile of one. New tiles are merged into the remembered ones
+    when they have grown to as many; in order of class, so that tiles of one group of copies
+    tend to have the same pivot.
     """
     tiles, pivots = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
     new_tiles, new_classes, held = [], [], 0
 
     def merged():
         nonlocal tiles, pivots, new_tiles, new_classes, held
-        t = np.concatenate([tiles, *new_tiles])
-        c = np.concatenate([pivots, *new_classes])
+        added = np.concatenate(new_classes)
+        by_class = np.argsort(added, kind="stable")
+        t = np.concatenate([tiles, np.concatenate(new_tiles)[by_class]])
+        c = np.concatenate([pivots, added[by_class]])
         order = np.argsort(t, kind="stable")
         t, c = t[order], c[order]
         first = np.ones(len(t), dtype=bool)
@@ -224,9 +229,12 @@ def _match_tiles(batches):
         more = ~first & (pivot != c)
         tiles, pivots = t[first], c[first]
         new_tiles, new_classes, held = [], [], 0
+        order = np.lexsort((c[more], pivot[more]))
+        pivot, c = pivot[more][order], c[more][order]
+        starts = np.flatnonzero(np.r_[True, (pivot[1:] != pivot[:-1]) | (c[1:] != c[:-1])][: len(c)])
         return pa.RecordBatch.from_arrays(
-            [pa.array(t[more].view(np.int64)), pa.array(c[more]), pa.array(pivot[more])],
-            ["tile", "class", "pivot"])
+            [pa.array(c[starts]), pa.array(pivot[starts]), pa.array(np.diff(np.append(starts, len(c))))],
+            ["class", "pivot", "tiles"])
 
     for batch in batches:
         for t, c in zip(batch.column("tiles"), batch.column("classes")):
@@ -240,23 +248,13 @@ def _match_tiles(batches):
 
 
 def _read_content(batches, size):
-    """Class, set size and bitmap beside each text. Texts travel on instead of shingle arrays,
-    which are three times as large."""
+    """Class and set size beside each text. Texts travel on instead of shingle arrays, which are
+    three times as large."""
     for batch in batches:
         texts = batch.column(1).to_pylist()
         sets = (s for _, s in _documents([batch], size))
-        rows = ((set_class(s), len(s), bitmap(s).tobytes(), text) for s, text in zip(sets, texts) if len(s))
-        yield from _in_batches(rows, ["class", "n", "bitmap", "text"],
-                               [pa.int64(), pa.int64(), pa.binary(), pa.string()], limit=1000)
-
-
-def _keep_possible(batches, percent):
-    """Pairs whose bitmaps leave room for enough overlap."""
-    for batch in batches:
-        bitmaps = ([np.frombuffer(x, dtype=np.uint64) for x in batch.column(k).to_pylist()] for k in ("of_a", "of_b"))
-        sizes = (batch.column(k).to_pylist() for k in ("n_a", "n_b"))
-        keep = [similar(overlap_bound(x, y, n, m), n, m, percent) for x, y, n, m in zip(*bitmaps, *sizes)]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        rows = ((set_class(s), len(s), text) for s, text in zip(sets, texts) if len(s))
+        yield from _in_batches(rows, ["class", "n", "text"], [pa.int64(), pa.int64(), pa.string()], limit=1000)
 
 
 def _keep_similar(batches, size, percent):
@@ -265,7 +263,7 @@ def _keep_similar(batches, size, percent):
     last, second = None, None
     for batch in batches:
         keep = []
-        for b, text_a, text_b in zip(*(batch.column(k).to_pylist() for k in ("b", "of_a", "of_b"))):
+        for b, text_a, text_b in zip(*(batch.column(k).to_pylist() for k in ("b", "text_a", "text_b"))):
             if b != last:
                 last, second = b, shingle_set(word_hashes([text_b])[0], size)
             first = shingle_set(word_hashes([text_a])[0], size)
@@ -273,16 +271,87 @@ def _keep_similar(batches, size, percent):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _link_cell(cell: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links that connect the similar classes of one or two blocks.
+
+    Each class is held against those before it, all at once by their bitmaps. Where these leave
+    room for enough overlap, the shingle arrays decide, closest bitmaps first. Classes that are
+    connected already aren't compared again.
+    """
+    classes, blocks = cell["class"].to_numpy(), cell["block"].to_numpy()
+    labels = np.unique(cell["component"].to_numpy(), return_inverse=True)[1]
+    sets = [s for _, s in _documents(cell.select(["class", "text"]).to_batches(), size)]
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    words = bitmap_words(int(np.median(sizes)))
+    bitmaps = np.stack([bitmap(s, words) for s in sets])
+    across = cell["x"][0].as_py() != cell["y"][0].as_py()
+    links = []
+    for i in range(1, len(sets)):
+        open_ = labels[:i] != labels[i]
+        if across:
+            open_ &= blocks[:i] != blocks[i]
+        at = np.flatnonzero(open_)
+        bounds = overlap_bounds(bitmaps[i], bitmaps[at], sizes[i], sizes[at])
+        possible = similar(bounds, sizes[i], sizes[at], percent)
+        at, bounds = at[possible], bounds[possible]
+        for j in at[np.argsort(-bounds, kind="stable")]:
+            if labels[j] != labels[i] and similar(overlap(sets[i], sets[j]), sizes[i], sizes[j], percent):
+                links.append((classes[i], classes[j]))
+                labels[labels == labels[j]] = labels[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 # ---- the join -------------------------------------------------------------------------
 
-def _links(pairs: DataFrame, content: DataFrame, size: int, percent: int) -> DataFrame:
-    """The similar ones among candidate pairs of classes."""
-    for column, keep in (("bitmap", partial(_keep_possible, percent=percent)),
-                         ("text", partial(_keep_similar, size=size, percent=percent))):
-        side = lambda k: content.select(F.col("class").alias(k), F.col("n").alias(f"n_{k}"),
-                                        F.col(column).alias(f"of_{k}"))
-        pairs = stored(in_tasks(pairs.join(side("a"), "a").join(side("b"), "b"), keep, "a long, b long"))
-    return pairs
+def _links_to_pivots(members: DataFrame, content: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between each class and the pivot with which it shares most tiles."""
+    closest = (members.groupBy("class", "pivot").agg(F.sum("tiles").alias("tiles")).groupBy("class")
+               .agg(F.max_by("pivot", F.struct("tiles", "pivot")).alias("b"))
+               .select(F.col("class").alias("a"), "b"))
+    side = lambda k: content.select(F.col("class").alias(k), F.col("text").alias(f"text_{k}"))
+    pairs = closest.join(side("a"), "a").join(side("b"), "b")
+    return stored(in_tasks(pairs, partial(_keep_similar, size=size, percent=percent), LINKS))
+
+
+def _links_in_stars(members: DataFrame, components: DataFrame, content: DataFrame,
+                    size: int, percent: int) -> DataFrame:
+    """Links between classes that share a tile but no component yet.
+
+    All classes of a tile belong to the star of its pivot. The largest component of a star needs
+    no comparison within itself; the rest is compared with it and with each other. Large stars
+    are cut into blocks, and each pair of blocks, a cell, is a group of its own, so the largest
+    group has the same size whatever the size of the star. Only links leave a cell.
+    """
+    star = (members.select("pivot", "class").union(members.select("pivot", F.col("pivot").alias("class"))).distinct()
+            .join(components.withColumnRenamed("vertex", "class"), "class", "left")
+            .join(content.select("class", "n"), "class")
+            .select("pivot", "class", "n", F.coalesce("component", "class").alias("component")))
+    star = stored(star)
+    blocks = lambda rows, n: F.ceil(F.greatest(rows / BLOCK_CLASSES, n / BLOCK_SHINGLES)).cast("long")
+    open_stars = (star.groupBy("pivot", "component").agg(F.count("*").alias("rows"), F.sum("n").alias("n"))
+                  .groupBy("pivot").agg(F.max(F.struct("rows", "n", "component")).alias("main"),
+                                        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.count("*").alias("components"))
+                  .filter("components > 1")
+                  .withColumn("small", blocks(F.col("rows"), F.col("n")) == 1)
+                  .select("pivot", F.col("main.component").alias("main"),
+                          F.when(F.col("small"), 1).otherwise(
+                              blocks(F.col("rows") - F.col("main.rows"), F.col("n") - F.col("main.n"))).alias("others"),
+                          F.when(F.col("small"), 0).otherwise(
+                              blocks(F.col("main.rows"), F.col("main.n"))).alias("mains")))
+    in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    spread = lambda blocks: F.pmod(F.xxhash64("class"), F.greatest(blocks, F.lit(1)))
+    cells = (star.join(open_stars, "pivot")
+             .withColumn("block", F.when(in_main, F.col("others") + spread(F.col("mains")))
+                         .otherwise(spread(F.col("others"))))
+             .withColumn("with", F.explode(F.sequence(
+                 F.lit(0).cast("long"), F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)))
+             .select("pivot", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"),
+                     "block", "class", "component")
+             .join(content.select("class", "text"), "class"))
+    ship_package(members.sparkSession)
+    return stored(cells.groupBy("pivot", "x", "y").applyInArrow(
+        lambda cell: _link_cell(cell, size, percent), LINKS))
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -311,25 +380,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     content = stored(in_tasks(docs.join(bearers, "doc_id", "left_semi"),
                               partial(_read_content, size=shingle_words), CONTENT))
 
-    # Each class against the pivot with which it shares most tiles.
-    closest = (members.groupBy("class", "pivot").count().groupBy("class")
-               .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-               .select(F.col("class").alias("a"), "b"))
-    first = _links(closest, content, shingle_words, percent)
-    merged = connected_components(first)
-
-    # Then all pairs of a tile that are still in different components.
-    in_tile = (members.select("tile", "class")
-               .union(members.select("tile", F.col("pivot").alias("class"))).distinct()
-               .join(merged.withColumnRenamed("vertex", "class"), "class", "left")
-               .select("tile", "class", F.coalesce("component", "class").alias("component")))
-    open_tiles = (in_tile.groupBy("tile").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .filter("x < y").select("tile"))
-    left = stored(in_tile.join(open_tiles, "tile", "left_semi"))
-    other = left.select("tile", F.col("class").alias("b"), F.col("component").alias("other"))
-    pairs = (left.withColumnRenamed("class", "a").join(other, "tile")
-             .filter("component < other").select("a", "b").distinct())
-    second = _links(pairs, content, shingle_words, percent)
+    first = _links_to_pivots(members, content, shingle_words, percent)
+    second = _links_in_stars(members, connected_components(first), content, shingle_words, percent)
     groups = connected_components(first.union(second))
 
     grouped = sets.join(groups.withColumnRenamed("vertex", "class"), "class", "left").select(
