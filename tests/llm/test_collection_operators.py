@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from covermap.llm import ngram_join
 from covermap.llm.chat import format_conversations, learned_text, read_turns
 from covermap.llm.components import connected_components
 from covermap.llm.decontamination import common_subsequence, find_benchmark_items
@@ -33,8 +34,9 @@ def test_components_of_a_long_chain(spark):
     assert len({by[i] for i in ids}) == 1 and by[1] == by[2] != by[ids[0]] and len(got) == len(by)
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (2, 70)])
-def test_similar_documents_against_all_pairs(spark, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(4, 85, 1000), (2, 70, 1000), (4, 85, 2)])
+def test_similar_documents_against_all_pairs(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", block)
     # Copies of made-up texts with one to several words changed, so that chains of links arise.
     rng = random.Random(size)
     texts = [None, "", "a", "a", "A  b", "a b", "a b c d e f g h i j", "a b c d e f g h i k"]
