@@ -33,6 +33,7 @@ from covermap.session import ship_package
 FLUSH_TILES = 400_000
 BLOCK_CLASSES = 1000
 BLOCK_SHINGLES = 1_000_000
+SLICES = 16
 
 SETS = "doc_id long, n_shingles long, class long"
 TILES = "part int, tiles binary, classes binary"
@@ -341,7 +342,10 @@ def _links_in_stars(members: DataFrame, components: DataFrame, content: DataFram
                               blocks(F.col("main.rows"), F.col("main.n"))).alias("mains")))
     in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
     spread = lambda blocks: F.pmod(F.xxhash64("class"), F.greatest(blocks, F.lit(1)))
-    cells = (star.join(open_stars, "pivot")
+    # A large star is read in slices, so that its rows don't meet in one task.
+    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long")))
+    cells = (star.withColumn("slice", F.pmod(F.xxhash64("class"), F.lit(SLICES)))
+             .join(open_stars.withColumn("slice", slices), ["pivot", "slice"])
              .withColumn("block", F.when(in_main, F.col("others") + spread(F.col("mains")))
                          .otherwise(spread(F.col("others"))))
              .withColumn("with", F.explode(F.sequence(
