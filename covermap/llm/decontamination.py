@@ -1,16 +1,19 @@
 """Find documents that hold items of a benchmark, word for word or reworded.
 
-1. Words are weighted by their inverse document frequency over all documents.
-2. A randomised SVD of the items' TF-IDF vectors, computed in two passes over them in Spark,
-   gives a latent space in which the items lie.
-3. Every document is read in overlapping passages. Those that come close to an item by the
-   cosine in that space are candidates. No text is shuffled.
-4. A candidate counts if enough of the item's words stand in the passage in the item's order
-   (longest common subsequence); for fewer of them, the item's answer must be there too.
+An item counts as held if enough of its words stand in a window of a document in the item's order
+(longest common subsequence); for fewer of them, the item's answer must be near too. Windows grow
+with the item: three times its words, so that as many foreign words may stand between them.
+
+Comparing every item with every window would take too long. A window that holds enough of an item
+lacks only so many of its words, so of any larger choice of the item's words it must hold some.
+Each item is looked up by such a choice, its rarest words, and only windows with enough of them
+are compared. This leaves out no window that counts, however many items there are, however long
+they are and however often they were copied. No text is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,13 +27,12 @@ from covermap.llm.shared import in_tasks
 from covermap.llm.words import text_slices, word_hashes
 
 BUCKETS = 1 << 17
-RANK = 256
-PASSAGE_WORDS = 48
-MIN_COSINE = 0.35
 MIN_OVERLAP = 0.7
 MIN_OVERLAP_WITH_ANSWER = 0.5
+ANSWER_DISTANCE = 48
 ITEMS_AT_ONCE = 10_000
 _BLOCK = 1 << 14
+_PLACES_AT_ONCE = 1 << 20
 
 
 # ---- sums over all tasks --------------------------------------------------------------
@@ -71,7 +73,7 @@ def _document_frequency(batch: pa.RecordBatch) -> np.ndarray:
     texts, total = batch.column(0).to_pylist(), np.zeros(BUCKETS + 1)
     for begin, end in text_slices(texts):
         hashes, at = word_hashes(texts[begin:end])
-        buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
+        buckets = _buckets(hashes)
         for a, b in zip(at, at[1:]):
             total[buckets[a:b]] += 1  # once for each bucket of the text, however often it occurs
     total[-1] += len(texts)
@@ -83,56 +85,46 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     return (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.01).astype(np.float32)
 
 
-# ---- latent space of the items --------------------------------------------------------
-
-def _item_vectors(texts: list[str | None], inverse: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors over the words that the items use."""
-    hashes, at = word_hashes(texts)
-    buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
-    out = np.zeros((len(texts), int(columns.max(initial=-1)) + 1), dtype=np.float32)
-    np.add.at(out, (np.repeat(np.arange(len(texts)), np.diff(at)), columns[buckets]), inverse[buckets])
-    length = np.linalg.norm(out, axis=1, keepdims=True)
-    return np.divide(out, length, out=out, where=length > 0)
-
-
-def _times_transpose(batch: pa.RecordBatch, inverse: np.ndarray, columns: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    rows = _item_vectors(batch.column(0).to_pylist(), inverse, columns)
-    return (rows.T @ (rows @ basis)).ravel()
-
-
-def _projected_square(batch: pa.RecordBatch, inverse: np.ndarray, columns: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    rows = _item_vectors(batch.column(0).to_pylist(), inverse, columns) @ basis
-    return (rows.T @ rows).ravel()
-
-
-def latent_basis(items: DataFrame, inverse: np.ndarray, columns: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors of the items' TF-IDF matrix, by random projection: one
-    pass finds the range of the matrix, a second one its singular vectors there."""
-    width = int(columns.max(initial=-1)) + 1
-    wide = min(rank + 16, width)
-    start = np.random.default_rng(7).standard_normal((width, wide)).astype(np.float32)
-    texts = items.select("text")
-    step = lambda measure, basis, size: sum_over_tasks(
-        texts, partial(measure, inverse=inverse, columns=columns, basis=basis), size)
-    spanned, _ = np.linalg.qr(step(_times_transpose, start, width * wide).reshape(width, wide))
-    square = step(_projected_square, spanned.astype(np.float32), wide * wide).reshape(wide, wide)
-    _, vectors = np.linalg.eigh(square)
-    return (spanned @ vectors[:, ::-1][:, :rank]).astype(np.float32)
-
-
 # ---- search ---------------------------------------------------------------------------
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items, ready to be looked for."""
+    """A block of benchmark items, ready to be looked for.
+
+    ``keys`` are the sorted words by which items are looked up; item ``key_items[i]`` has the
+    word ``keys[key_slots[i]]``, in the order of items. A window that holds enough of an item
+    has at least ``least_keys`` of its key words.
+    """
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
     inverse: np.ndarray
-    columns: np.ndarray
-    basis: np.ndarray
-    places: np.ndarray
+    keys: np.ndarray
+    key_slots: np.ndarray
+    key_items: np.ndarray
+    least_keys: np.ndarray
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
+
+
+def prepare_items(ids: list, texts: list[str], answers: list[str | None], inverse: np.ndarray) -> Items:
+    cut = lambda found: np.split(found[0], found[1][1:-1])
+    words, replies = cut(word_hashes(texts)), cut(word_hashes(answers))
+    chosen, least = [], []
+    for item, answer in zip(words, replies):
+        share = MIN_OVERLAP_WITH_ANSWER if len(answer) else MIN_OVERLAP
+        needed = math.ceil(share * len(item) - 1e-9)
+        least.append(max(1, needed // 4))
+        distinct, counts = np.unique(item, return_counts=True)
+        rarest = np.argsort(-inverse[_buckets(distinct)], kind="stable")
+        enough = np.searchsorted(np.cumsum(counts[rarest]), len(item) - needed + least[-1]) + 1
+        chosen.append(distinct[rarest[:enough]])
+    keys, slots = np.unique(np.concatenate(chosen), return_inverse=True)
+    return Items(ids, words, replies, inverse, keys, slots, np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]),
+                 np.array(least))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -156,46 +148,63 @@ def _holds(words: np.ndarray, run: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(words, len(run)) == run).all(axis=1).any())
 
 
-def _near_items(buckets: np.ndarray, edges: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, float]]:
-    """Text, first word, item and cosine of each passage that comes close to an item."""
-    weight = items.inverse[buckets].astype(np.float64)
-    columns = items.columns[buckets]
-    energy = np.concatenate([[0], np.cumsum(weight**2)])
-    own = np.concatenate([[0], np.cumsum(np.where(columns >= 0, weight**2, 0))])
-    stride = PASSAGE_WORDS // 2
-    sizes = np.diff(edges)
-    passages = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - PASSAGE_WORDS) // stride)), 0)
-    text = np.repeat(np.arange(len(sizes)), passages)
-    begin = edges[text] + stride * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
-    end = np.minimum(begin + PASSAGE_WORDS, edges[text + 1])
-    whole = energy[end] - energy[begin]
-    # The words that no item has bound the cosine from above, before anything is projected.
-    keep = np.flatnonzero(own[end] - own[begin] >= MIN_COSINE**2 * whole)
-    for i in range(0, len(keep), 512):
-        some = keep[i : i + 512]
-        at = np.minimum(begin[some][:, None] + np.arange(PASSAGE_WORDS), len(buckets) - 1)
-        inside = (begin[some][:, None] + np.arange(PASSAGE_WORDS) < end[some][:, None]) & (columns[at] >= 0)
-        rows, _ = np.nonzero(inside)
-        used, back = np.unique(columns[at[inside]], return_inverse=True)
-        counts = np.bincount(rows * len(used) + back, weight[at[inside]], len(some) * len(used)).reshape(len(some), -1)
-        cosines = (counts.astype(np.float32) @ items.basis[used]) @ items.places.T
-        cosines /= np.sqrt(np.maximum(whole[some], 1e-9))[:, None]
-        for row, item in zip(*np.nonzero(cosines >= MIN_COSINE)):
-            yield int(text[some[row]]), int(begin[some[row]]), int(item), float(cosines[row, item])
+def _windows(hashes: np.ndarray, edges: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
+    """Item and first word of each window with enough of the item's key words.
+
+    Windows of an item of n words begin every n words of a text and have 3n words, so any stretch
+    of 2n words lies within one.
+    """
+    slots = np.minimum(np.searchsorted(items.keys, hashes), len(items.keys) - 1)
+    places = np.flatnonzero(items.keys[slots] == hashes)
+    places = places[np.argsort(slots[places], kind="stable")]
+    found = np.bincount(slots[places], minlength=len(items.keys))
+    first = np.cumsum(found) - found
+    size = np.array([len(w) for w in items.words])
+    # Items are taken in runs whose key words have a bounded number of places in these texts.
+    ends = np.cumsum(np.bincount(items.key_items, found[items.key_slots], len(size)))
+    runs = np.searchsorted(items.key_items, np.flatnonzero(np.diff(ends // _PLACES_AT_ONCE, prepend=0)))
+    for slot, item in zip(np.split(items.key_slots, runs), np.split(items.key_items, runs)):
+        times = found[slot]
+        at = places[np.repeat(first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        item = np.repeat(item, times)
+        begin = edges[np.searchsorted(edges, at, "right") - 1]
+        last = (at - begin) // size[item]
+        codes = np.concatenate([(item * len(hashes) + begin + (last - back) * size[item])[last >= back] for back in range(3)])
+        codes, keys = np.unique(codes, return_counts=True)
+        held = codes[keys >= items.least_keys[codes // max(len(hashes), 1)]]
+        yield from zip((held // max(len(hashes), 1)).tolist(), (held % max(len(hashes), 1)).tolist())
+
+
+def _cosine(a: np.ndarray, b: np.ndarray, inverse: np.ndarray) -> float:
+    """Cosine of the TF-IDF vectors of two runs of words."""
+    used, back = np.unique(_buckets(np.concatenate([a, b])), return_inverse=True)
+    x, y = (np.bincount(part, minlength=len(used)) * inverse[used].astype(np.float64) for part in (back[: len(a)], back[len(a) :]))
+    return float(x @ y / np.sqrt((x @ x) * (y @ y)))
+
+
+def find_in_texts(texts: list[str | None], items: Items) -> dict[tuple[int, int], tuple[float, float]]:
+    """Overlap and cosine of the best window of each text and each item that it holds."""
+    found: dict[tuple[int, int], tuple[float, float]] = {}
+    for first, last in text_slices(texts):
+        hashes, edges = word_hashes(texts[first:last])
+        for item, begin in _windows(hashes, edges, items):
+            wanted, answer = items.words[item], items.answers[item]
+            text = int(np.searchsorted(edges, begin, "right")) - 1
+            window = hashes[begin : min(edges[text + 1], begin + 3 * len(wanted))]
+            overlap = common_subsequence(wanted, window) / len(wanted)
+            if overlap < MIN_OVERLAP:
+                reach = ANSWER_DISTANCE + len(answer)
+                around = hashes[max(edges[text], begin - reach) : min(edges[text + 1], begin + 3 * len(wanted) + reach)]
+                if overlap < MIN_OVERLAP_WITH_ANSWER or not _holds(around, answer):
+                    continue
+            best = overlap, _cosine(wanted, window, items.inverse)
+            found[first + text, item] = max(found.get((first + text, item), best), best)
+    return found
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items):
     for batch in batches:
-        ids, texts, found = batch.column(0).to_pylist(), batch.column(1).to_pylist(), {}
-        for first, last in text_slices(texts):
-            hashes, edges = word_hashes(texts[first:last])
-            buckets = (hashes % np.uint64(BUCKETS)).astype(np.int64)
-            for text, begin, item, cosine in _near_items(buckets, edges, items):
-                wanted = items.words[item]
-                around = hashes[max(edges[text], begin - len(wanted)) : min(edges[text + 1], begin + PASSAGE_WORDS + len(wanted))]
-                overlap = common_subsequence(wanted, around) / len(wanted)
-                if overlap >= MIN_OVERLAP or (overlap >= MIN_OVERLAP_WITH_ANSWER and _holds(around, items.answers[item])):
-                    found[first + text, item] = max(found.get((first + text, item), (0.0, 0.0)), (overlap, cosine))
+        ids, found = batch.column(0).to_pylist(), find_in_texts(batch.column(1).to_pylist(), items)
         yield pa.RecordBatch.from_arrays([
             pa.array([ids[text] for text, _ in found], pa.int64()), pa.array([items.ids[item] for _, item in found], pa.int64()),
             pa.array([o for o, _ in found.values()], pa.float64()), pa.array([c for _, c in found.values()], pa.float64()),
@@ -207,8 +216,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text`` and may
     have an ``answer``. Returns ``doc_id``, ``item_id``, ``overlap`` (share of the item's words
-    found in order, 0.7 or more, or 0.5 with the answer) and ``cosine``, one row for each item
-    in each document row. Null or wordless documents and items match nothing. Items are taken
+    found in order, 0.7 or more, or 0.5 with the answer) and ``cosine`` (of the TF-IDF vectors of
+    the item and the words around its place), one row for each item in each document row. Null or wordless documents and items match nothing. Items are taken
     in blocks of ten thousand, each looked for in all documents.
     """
     docs = documents.select(F.col("doc_id").cast("long"), "text")
@@ -226,13 +235,5 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def _find_block(docs: DataFrame, block: DataFrame, inverse: np.ndarray) -> DataFrame:
     rows = block.orderBy("item_id", "text").collect()
-    texts = [r["text"] for r in rows]
-    cut = lambda found: np.split(found[0], found[1][1:-1])
-    words, answers = cut(word_hashes(texts)), cut(word_hashes([r["answer"] for r in rows]))
-    columns = np.full(BUCKETS, -1, dtype=np.int32)
-    used = np.unique(np.concatenate(words) % np.uint64(BUCKETS)).astype(np.int64)
-    columns[used] = np.arange(len(used))
-    basis = latent_basis(block, inverse, columns)
-    items = Items([r["item_id"] for r in rows], words, answers, inverse, columns, basis,
-                  _item_vectors(texts, inverse, columns) @ basis)
+    items = prepare_items([r["item_id"] for r in rows], [r["text"] for r in rows], [r["answer"] for r in rows], inverse)
     return in_tasks(docs, partial(_search, items=items), "doc_id long, item_id long, overlap double, cosine double")

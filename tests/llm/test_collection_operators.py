@@ -135,6 +135,19 @@ def test_benchmark_items_are_found_anywhere(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def leaks(spark, docs, items):
+    found = find_benchmark_items(spark.createDataFrame(list(enumerate(docs)), DOCUMENT),
+                                 spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_no_item_of_a_large_benchmark_is_lost(spark):
+    rng = random.Random(8)
+    items = [made_up_text(rng, 30) for _ in range(3000)]
+    docs = [f"{made_up_text(rng, 15)} {item} {made_up_text(rng, 15)}" for item in items]
+    assert leaks(spark, docs, items) == {(i, i) for i in range(3000)}
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(6)
     rows = [(rng.randrange(1, 900), [p, 1 - p]) for p in (rng.random() for _ in range(400))]
