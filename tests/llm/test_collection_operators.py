@@ -148,6 +148,13 @@ def test_no_item_of_a_large_benchmark_is_lost(spark):
     assert leaks(spark, docs, items) == {(i, i) for i in range(3000)}
 
 
+def test_items_with_many_copies_are_found(spark):
+    rng = random.Random(9)
+    item = made_up_text(rng, 16)
+    docs = [f"{made_up_text(rng, 60)} {item if i % 3 == 0 else ''} {made_up_text(rng, 60)}" for i in range(300)]
+    assert leaks(spark, docs, [item]) == {(i, 0) for i in range(0, 300, 3)}
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(6)
     rows = [(rng.randrange(1, 900), [p, 1 - p]) for p in (rng.random() for _ in range(400))]
