@@ -155,6 +155,13 @@ def test_items_with_many_copies_are_found(spark):
     assert leaks(spark, docs, [item]) == {(i, 0) for i in range(0, 300, 3)}
 
 
+def test_items_of_any_length_are_found(spark):
+    rng = random.Random(10)
+    items = [made_up_text(rng, n) for n in (3, 5, 600, 1000, 2500)]
+    docs = [f"{made_up_text(rng, 200)} {item} {made_up_text(rng, 200)}" for item in items]
+    assert leaks(spark, docs, items) == {(i, i) for i in range(5)}
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(6)
     rows = [(rng.randrange(1, 900), [p, 1 - p]) for p in (rng.random() for _ in range(400))]
