@@ -4,6 +4,10 @@ above it that holds a licence file. DataFrame functions only.
 Each line of a text is compared with the statements of known licences by the cosine of their
 TF-IDF vectors. Inverse frequencies are over the statements: a term that few licences use says
 most, and a term that none uses counts as the rarest.
+
+The whole text is searched for licence texts, file headers, SPDX lines and notices as well. Only
+its letters and digits count there, so they are found across line ends, behind comment marks and
+inside longer lines.
 """
 
 from __future__ import annotations
@@ -35,6 +39,50 @@ STATEMENTS = {
     "MIT": ["Released under the MIT License."],
     "MPL-2.0": ["This work is subject to the terms of the Mozilla Public License, version 2.0."],
 }
+
+# Wordings that state a licence anywhere in a text: patterns over its words in lower case, with
+# one space between them and "license" spelt with an s.
+_UNDER = "under (the )?(terms (and conditions )?of )?(the )?"
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that "
+        "the following conditions are met ")
+_BSD_ENDORSEMENT = "(neither the names? |names? of .{1,200} may not be used to endorse )"
+
+
+def _gnu(kind: str, version: int, title: str) -> list[str]:
+    name = f"gnu {kind}general public license"
+    return [f"{_UNDER}{name} (v|version |v )?{version} ", f"{_UNDER}version {version} of the {name} as published ",
+            f"{name} as published by the free software foundation (either )?version {version} ",
+            f"{name} version {version} {title} copyright "]
+
+
+def _creative_commons(short: str, long: str) -> list[str]:
+    return [f"{_UNDER}(a )?(creative commons )?cc {short} 4 0 ", f"creative commons {long} 4 0 international ",
+            f"creativecommons org licenses {short} 4 0 "]
+
+
+WORDINGS = {
+    "AGPL-3.0": [*_gnu("affero ", 3, "19 november 2007"), f"{_UNDER}gnu affero public license version 3 "],
+    "Apache-2.0": [f"{_UNDER}apache license (v|version |v )?2 ", "apache license version 2 0 january 2004 "],
+    "BSD-2-Clause": [f"{_UNDER}(simplified bsd|bsd 2 clause|2 clause bsd) license ",
+                     f"{_BSD}(?!.{{0,800}}({_BSD_ENDORSEMENT}|all advertising materials ))"],
+    "BSD-3-Clause": [f"{_UNDER}(new bsd|modified bsd|bsd 3 clause|3 clause bsd) license ",
+                     f"{_BSD}(?!.{{0,800}}all advertising materials ).{{0,800}}{_BSD_ENDORSEMENT}"],
+    "CC-BY-4.0": _creative_commons("by", "attribution"),
+    "CC-BY-NC-4.0": _creative_commons("by nc", "attribution noncommercial"),
+    "CC-BY-SA-4.0": _creative_commons("by sa", "attribution sharealike"),
+    "CC0-1.0": [f"{_UNDER}(creative commons )?cc0 1 0 ", "cc0 1 0 universal ", "creativecommons org publicdomain zero 1 0 "],
+    "GPL-2.0": _gnu("", 2, "june 1991"),
+    "GPL-3.0": _gnu("", 3, "29 june 2007"),
+    "ISC": [f"{_UNDER}isc license ", "permission to use copy modify (and |or )+distribute this software for any purpose with or "
+            "without fee is hereby granted provided that the above copyright notice and this permission notice appear "],
+    "LGPL-3.0": _gnu("lesser ", 3, "29 june 2007"),
+    "MIT": [f"{_UNDER}mit license ", "permission is hereby granted free of charge to any person obtaining a copy of this software "
+            ".{1,500} the above copyright notice and this permission notice "],
+    "MPL-2.0": ["terms of the mozilla public license (v|version |v )?2 ", f"{_UNDER}mozilla public license (v|version |v )?2 ",
+                "^ mozilla public license version 2 0 "],
+}
+# Some text of each wording, quick to look for.
+_WORDED = r"(?i)licen[cs]|permission|redistribution|cc0|creativecommons"
 COMMON_WORDS = {"by", "general", "is", "of", "public", "subject", "terms", "the", "this", "to", "under", "work"}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[a-z]+|[0-9]+"
@@ -79,11 +127,26 @@ def _possible(line: Column, rows: list[tuple[str, int, str, float]], least: floa
     return F.get(F.transform(F.array(terms), most), 0) >= least**2 - 1e-9
 
 
+def worded_licences(files: DataFrame, names: list[str]) -> DataFrame:
+    """``path`` and ``licence`` of those of the licences ``names`` that a text states in one of
+    their wordings, under their names as a title, or in an SPDX line."""
+    words = lambda name: " ".join(re.findall("[a-z0-9]+", name.lower()))
+    spdx = "(" + "|".join(map(words, sorted(WORDINGS))) + ")( only| or later)?"
+    text = F.regexp_replace(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " "), "licenc", "licens")
+    known = [n for n in names if n in WORDINGS]
+    found = [F.when(F.col("said").rlike("|".join([
+        *(f" {w}" if w[0] != "^" else w for w in WORDINGS[n]), f"^ (the )?{words(n)} license ",
+        f" spdx license identifier ({spdx} (or|and) )*{words(n)} (?!0 )"])), n) for n in known]
+    return (files.filter(F.col("text").rlike(_WORDED)).select("path", F.concat(F.lit(" "), F.trim(text), F.lit(" ")).alias("said"))
+            .select("path", F.explode(F.array_compact(F.array(*found, F.lit(None).cast("string")))).alias("licence")))
+
+
 def stated_licences(files: DataFrame, statements: dict[str, list[str]] = STATEMENTS, least: float = 0.8) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of each licence that a file's text states.
 
     A line states the licence of its most similar statement, if their cosine is ``least`` or
-    more; of equally similar ones, the first by name.
+    more; of equally similar ones, the first by name. Licences that the text states in one of
+    their known wordings have a similarity of 1.
     """
     spark = files.sparkSession
     rows, foreign = statement_terms(statements)
@@ -106,7 +169,9 @@ def stated_licences(files: DataFrame, statements: dict[str, list[str]] = STATEME
                .join(lengths, ["path", "line"])
                .withColumn("similarity", F.round(F.col("product") / F.col("length"), 9)).filter(F.col("similarity") >= least))
     best = similar.groupBy("path", "line").agg(F.min_by(F.struct("licence", "similarity"), F.struct(-F.col("similarity"), "licence")).alias("best"))
-    return best.groupBy("path", F.col("best.licence").alias("licence")).agg(F.max("best.similarity").alias("similarity"))
+    worded = worded_licences(files, list(statements)).withColumn("similarity", F.lit(1.0))
+    return (best.select("path", "best.licence", "best.similarity").union(worded)
+            .groupBy("path", "licence").agg(F.max("similarity").alias("similarity")))
 
 
 def _directory(path: Column) -> Column:

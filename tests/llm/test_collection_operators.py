@@ -112,6 +112,47 @@ def test_licences_come_from_the_nearest_directory(spark):
                    "a/b/COPYING.txt": (["Apache-2.0"], "a/b/COPYING.txt"), "c/x.py": (None, None), "a/b/own.py": (["GPL-3.0"], "a/b/own.py")}
 
 
+MIT_TEXT = """{title}Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+# Usual texts, headers and notices of licences, with made-up owners.
+STATED = [
+    ("MIT", MIT_TEXT.format(title="MIT License\n\n")), ("MIT", MIT_TEXT.format(title="")), ("MIT", "MIT License"),
+    ("MIT", "// Licensed under the MIT License."), ("MIT", "# SPDX-License-Identifier: MIT\nimport os"),
+    ("MIT", "x = 1  # a part of the tool that Someone wrote and released under the MIT licence, see the file beside it"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+            "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD_TEXT),
+    ("BSD-3-Clause", BSD_TEXT + "3. Neither the name of the owner nor the names of its contributors may be used to endorse products."),
+    ("GPL-3.0", " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+                "License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * any later version."),
+    ("LGPL-3.0", "/* under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; version 3 */"),
+    ("MPL-2.0", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not"),
+    (None, "The license of this text is not known, and no permission is given."),
+]
+
+
+def test_licence_texts_and_headers_are_recognised(spark):
+    rows = [(f"{i}/LICENSE", text) for i, (_, text) in enumerate(STATED)] + [("0/below/x.py", "code")]
+    got = {r.path: r.licences for r in licence_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {f"{i}/LICENSE": name and [name] for i, (name, _) in enumerate(STATED)} | {"0/below/x.py": ["MIT"]}
+
+
 def test_common_subsequence():
     rng = random.Random(4)
     for _ in range(50):
