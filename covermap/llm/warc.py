@@ -26,9 +26,29 @@ RECORDS = ("record_id string, record_type string, concurrent_to string, refers_t
 
 # ---- writing --------------------------------------------------------------------------
 
-def _record_id(kind: str, page_id: Column) -> Column:
+def _named(pages: DataFrame) -> DataFrame:
+    """``pages`` with a ``name`` that no two rows share and that stays the same if a task runs again.
+
+    It is the ``page_id``. Rows that repeat one or have none are named by their content as well,
+    and equal ones are numbered.
+    """
+    pages = pages.select("page_id", "url", "html")
+    ids = pages.groupBy(F.col("page_id").alias("again")).count().filter("count > 1 or again is null")
+    repeated = stored(ids.select("again", F.lit(True).alias("shared")))
+    by_id = F.col("page_id").cast("string").alias("name")
+    if repeated.isEmpty():
+        return pages.select("*", by_id)
+    marked = pages.join(repeated, F.col("page_id").eqNullSafe(F.col("again")), "left")
+    content = F.sha2(F.to_json(F.struct("url", "html")).cast("binary"), 256)
+    several = (marked.filter("shared").groupBy("page_id", "url", "html").count()
+               .select("page_id", "url", "html", content.alias("content"), F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")))
+    return marked.filter("shared is null").select("page_id", "url", "html", by_id).union(
+        several.select("page_id", "url", "html", F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "content", "copy")))
+
+
+def _record_id(kind: str, name: Column) -> Column:
     """A stable identifier, so that a task that runs again writes the same record."""
-    digits = F.md5(F.concat(F.lit(f"{kind}:"), page_id.cast("string")).cast("binary"))
+    digits = F.md5(F.concat(F.lit(f"{kind}:"), name).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"),
                     F.lit(">"))
 
@@ -49,18 +69,18 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100) ->
     Of captures with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     smallest ``page_id`` holds the payload and the others revisit it. A null html is an empty
     payload; a null url leaves its header out; line ends and other controls in a url are
-    percent-encoded. Rows need a ``page_id`` of their own: it names the capture.
+    percent-encoded. Rows that repeat a ``page_id`` or have none are captures of their own.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html"), F.octet_length(payload).alias("bytes"),
+    rows = _named(pages).select("page_id", "name", "url", payload.alias("html"), F.octet_length(payload).alias("bytes"),
                         F.sha2(payload.cast("binary"), 256).alias("digest"))
     # Stored, so that the planner knows its size: if it is small, no page has to be shuffled.
     first = stored(rows.filter(F.col("bytes") >= min_revisit_bytes).groupBy(F.unhex("digest").alias("same"))
-                   .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+                   .agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "name")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     rows = rows.join(first, F.unhex("digest") == F.col("same"), "left")
 
-    revisit = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
-    response_id = _record_id("response", F.col("page_id"))
+    revisit = F.coalesce(F.col("first.name") != F.col("name"), F.lit(False))
+    response_id = _record_id("response", F.col("name"))
     url = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A"), r"[\x00-\x1F\x7F]", "%20")
     common = {"WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                                          "yyyy-MM-dd'T'HH:mm:ss'Z'"),
@@ -70,15 +90,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100) ->
     response = _record(
         F.when(revisit, "revisit").otherwise("response"), response_id, http,
         common | {"WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")),
-                  "WARC-Refers-To": F.when(revisit, _record_id("response", F.col("first_id"))),
+                  "WARC-Refers-To": F.when(revisit, _record_id("response", F.col("first.name"))),
                   "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")},
         "application/http; msgtype=response")
     concurrent = common | {"WARC-Concurrent-To": response_id}
-    request = _record("request", _record_id("request", F.col("page_id")),
+    request = _record("request", _record_id("request", F.col("name")),
                       F.concat(F.lit("GET "), F.coalesce(url, F.lit("/")), F.lit(f" HTTP/1.1{LINE * 2}")),
                       concurrent, "application/http; msgtype=request")
-    metadata = _record("metadata", _record_id("metadata", F.col("page_id")),
-                       F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(LINE)),
+    metadata = _record("metadata", _record_id("metadata", F.col("name")),
+                       F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(LINE)), F.lit("")),
                        concurrent, "application/warc-fields")
     (rows.select(F.explode(F.array(request, response, metadata)).alias("value")).write
      .option("lineSep", LINE * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

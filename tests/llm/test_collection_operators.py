@@ -103,6 +103,20 @@ def test_archives_round_trip(spark):
     assert captures[2].response.refers_to == captures[1].capture_id and captures[2].response.record_type == "revisit"
 
 
+def test_pages_without_an_id_of_their_own_are_captured(spark):
+    long = "long page " * 20
+    rows = [(1, "http://a", "one"), (1, "http://a", "two"), (2, None, long), (2, None, long), (None, "http://b", "three"),
+            (None, "http://b", "three"), (None, None, None), (3, "http://c", long)]
+    path = new_folder(spark)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    captures = read_captures(spark, path).collect()
+    ids = [int(r.metadata["page-id"]) if r.metadata else None for r in captures]
+    digest = lambda html: hashlib.sha256((html or "").encode()).hexdigest()
+    assert sorted(zip(map(str, ids), (r.response.payload_digest for r in captures))) == sorted((str(i), digest(h)) for i, _, h in rows)
+    revisits = [r.response.refers_to for r in captures if r.response.record_type == "revisit"]
+    assert len(revisits) == 2 and set(revisits) < {r.capture_id for r in captures if r.response.record_type == "response"}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", "code"), ("a/b/x.py", None),
             ("a/b/COPYING.txt", "text\nLicensed under the Apache License, Version 2.0.\nmore"), ("c/x.py", "mit freundlichen"),
