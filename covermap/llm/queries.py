@@ -17,6 +17,7 @@ from covermap.llm.ngram_join import similar_documents
 from covermap.llm.scoring import score_documents
 from covermap.llm.shared import new_folder, stored
 from covermap.llm.tokens import count_tokens
+from covermap.llm.toxicity import learn_toxicity, score_toxicity
 from covermap.llm.warc import read_captures, write_archives
 
 
@@ -57,6 +58,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels. ``held_out`` marks the
+    fifth whose labels were not seen."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    scores = score_toxicity(docs, learn_toxicity(docs, labels.filter(fold("doc_id", 5) != 0)))
+    return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their four-word shingles."""
     return similar_documents(table(spark, tables_dir, "documents"), shingle_words=4, percent=85)
