@@ -91,6 +91,11 @@ def day_label(d: str | Column) -> Column:
     return F.date_format(col(d), "yyyy-MM-dd")
 
 
+def long_day_label(d: str | Column) -> Column:
+    """'yyyy Mon dd' label of a date, e.g. '2020 Jan 05'."""
+    return F.date_format(col(d), "yyyy MMM dd")
+
+
 def min_if_complete(d: str | Column) -> Column:
     """Aggregate: earliest value, or null as soon as one value in the group is null."""
     v = col(d)

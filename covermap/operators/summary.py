@@ -36,18 +36,23 @@ def _species_measures(species: tuple[str, ...]) -> list[Column]:
 
 def species_statistics(rows: DataFrame, keys: list[str] = SURVEY_KEY,
                        species: tuple[str, ...] = TRACKED_SPECIES,
-                       max_score: float = MAX_SCORE) -> DataFrame:
+                       max_score: float = MAX_SCORE, obs_date: Column | None = None,
+                       survey_measures: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``keys`` and species: n, count, frequency, abundance, relative coverage and
     the survey's earliest date (null when any date is null).
 
-    ``rows`` must already be deduplicated and filtered; a null key value is a group.
+    ``rows`` must already be deduplicated and filtered; a null key value is a group. ``obs_date``
+    is the date of a row if it isn't that of its ``date`` timestamp; ``survey_measures`` are
+    aggregates of the whole group to add as columns.
     """
+    extra = survey_measures or {}
     wide = rows.groupBy(*keys).agg(
-        min_if_complete(utc_date("date")).alias("obs_date"),
+        min_if_complete(utc_date("date") if obs_date is None else obs_date).alias("obs_date"),
         F.count(F.lit(1)).alias("n"),
         *_species_measures(species),
+        *[measure.alias(name) for name, measure in extra.items()],
     )
-    long = stack_aggregates(wide, keys + ["obs_date", "n"], ["count", "abundance"], species)
+    long = stack_aggregates(wide, keys + ["obs_date", "n", *extra], ["count", "abundance"], species)
     return long.select(
         *keys,
         "species",
@@ -58,6 +63,7 @@ def species_statistics(rows: DataFrame, keys: list[str] = SURVEY_KEY,
         (F.col("count") / F.col("n")).alias("frequency"),
         F.col("abundance").cast("double").alias("abundance"),
         (F.col("abundance") / F.lit(max_score) / F.col("n") * F.lit(100.0)).alias("relative_coverage"),
+        *extra,
     )
 
 

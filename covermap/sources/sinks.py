@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from covermap.session import output_dir
 
@@ -44,37 +44,67 @@ def rebalanced(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
-def write_run(df: DataFrame, path: str, partition_by: str = "region") -> str:
+MANIFEST = "run string, parts array<string>"
+
+
+def _folder_column(partition_by: str) -> str:
+    return f"{partition_by}_folder"
+
+
+def write_run(df: DataFrame, path: str, partition_by: str = "region", parts: list[str] | None = None) -> str:
     """Write ``df`` as a new run below ``path`` and return the run's name.
 
     Each run has a folder of its own. Its name goes into the manifest once all is written, so
     readers see either a whole run or none of it, and rows that left the input are gone. Files
     are partitioned by a copy of the column, which leaves the column itself, empty texts
     included, as it was.
+
+    ``parts`` lists the values of the column that the run replaces; the rest of the table stays as
+    earlier runs left it. Without it the run is the whole table.
     """
     run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{partition_by}_folder"
+    folder = _folder_column(partition_by)
+    if parts is not None:
+        df = df.filter(F.col(partition_by).isin(list(parts)))
     (rebalanced(df.withColumn(folder, F.col(partition_by)), [folder]).write.partitionBy(folder).parquet(f"{path}/{run}"))
-    manifest = df.sparkSession.createDataFrame([(run,)], "run string")
+    manifest = df.sparkSession.createDataFrame([(run, parts)], MANIFEST)
     manifest.coalesce(1).write.mode("append").parquet(f"{path}/manifest")
     return run
 
 
-def read_runs(spark: SparkSession, path: str, schema: StructType, latest: bool = True) -> DataFrame | None:
-    """The table of the latest finished run below ``path``, or the rows of all runs; None before
-    the first one."""
+def read_runs(spark: SparkSession, path: str, schema: StructType, latest: bool = True, partition_by: str = "region",
+              only: list[str] | None = None) -> DataFrame | None:
+    """The table as the finished runs below ``path`` left it, or the rows of all runs; None before
+    the first one. ``only`` limits it to some values of the partition column, whose folders alone
+    are read."""
     if not path_exists(spark, f"{path}/manifest/_SUCCESS"):
         return None
-    runs = sorted(r[0] for r in spark.read.schema("run string").parquet(f"{path}/manifest").collect())
-    return _read(spark, schema, [f"{path}/{run}" for run in runs[-1 if latest else 0:]])
-
-
-def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    """Rows of whole run folders; the partition folders only group the files."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "region") -> DataFrame:
-    """Replace the table at ``path`` by ``df`` and return it as written."""
-    run = write_run(df, path, partition_by)
-    return _read(df.sparkSession, df.schema, [f"{path}/{run}"])
+    runs = sorted(tuple(r) for r in spark.read.schema(MANIFEST).parquet(f"{path}/manifest").collect())
+    table, replaced = None, set()
+    for run, parts in reversed(runs):
+        rows = _read(spark, schema, f"{path}/{run}", partition_by, only, replaced if latest else set())
+        table = rows if table is None else table.unionByName(rows)
+        if latest and parts is None:
+            break
+        replaced |= set(parts or [])
+    return table
+
+
+def _read(spark: SparkSession, schema: StructType, run: str, partition_by: str, only: list[str] | None = None,
+          without: set[str] | frozenset = frozenset()) -> DataFrame:
+    """Rows of one run, reading only the folders of wanted partition values."""
+    folder = _folder_column(partition_by)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(folder, StringType())])).parquet(run)
+    if only is not None:
+        rows = rows.filter(F.col(folder).isin(list(only)))
+    if without:
+        rows = rows.filter(F.col(folder).isNull() | ~F.col(folder).isin(sorted(without)))
+    return rows.select(*schema.names)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "region", parts: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path``, or some ``parts`` of it, by ``df`` and return it as written."""
+    run = write_run(df, path, partition_by, parts)
+    if parts is not None:
+        return read_runs(df.sparkSession, path, df.schema, partition_by=partition_by)
+    return _read(df.sparkSession, df.schema, f"{path}/{run}", partition_by)

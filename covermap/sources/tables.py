@@ -69,7 +69,8 @@ CELL_SHAPES_SCHEMA = T.StructType(
     ]
 )
 
-WORKBOOK_FILES_SCHEMA = T.StructType(
+# A listing of uploaded files with their content.
+UPLOADS_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("path", T.StringType()),
@@ -84,7 +85,9 @@ SCHEMAS = {
     "cell_registry": CELL_REGISTRY_SCHEMA,
     "outline_points": OUTLINE_POINTS_SCHEMA,
     "cell_shapes": CELL_SHAPES_SCHEMA,
-    "workbook_files": WORKBOOK_FILES_SCHEMA,
+    "workbook_files": UPLOADS_SCHEMA,
+    "shapefile_files": UPLOADS_SCHEMA,
+    "outline_workbooks": UPLOADS_SCHEMA,
 }
 
 
@@ -115,3 +118,11 @@ def cell_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workbook_files")
+
+
+def shapefile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shapefile_files")
+
+
+def outline_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "outline_workbooks")

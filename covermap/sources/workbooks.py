@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import partial
 from xml.etree import ElementTree as ET
 
 from pyspark.sql import DataFrame
@@ -50,18 +51,27 @@ SHEET_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 TEXT_COLUMNS = frozenset({"region", "site", "sav_status", "cell", "season", "lat_dd", "long_dd", "crew", "comments"})
 INTEGER_COLUMNS = frozenset({"survey_number", "water_year"})
-NUMERIC_COLUMNS = tuple(name for _, name in SHEET_COLUMNS if name not in TEXT_COLUMNS and name != "obs_date")
+DATE_COLUMN = "obs_date"
 
 # Day zero of spreadsheet serial dates (the 1900 date system as used by current software).
 SERIAL_EPOCH = date(1899, 12, 30)
 
-ROW_SCHEMA = T.StructType(
-    [T.StructField("file_id", T.LongType()), T.StructField("sheet_row", T.IntegerType()),
-     T.StructField("obs_date", T.DateType())]
-    + [T.StructField(name, T.StringType() if name in TEXT_COLUMNS else
-                     T.IntegerType() if name in INTEGER_COLUMNS else T.DoubleType())
-       for _, name in SHEET_COLUMNS[1:]]
-)
+Columns = tuple[tuple[str, str], ...]
+
+
+def _column_type(name: str) -> T.DataType:
+    if name == DATE_COLUMN:
+        return T.DateType()
+    return T.StringType() if name in TEXT_COLUMNS else T.IntegerType() if name in INTEGER_COLUMNS else T.DoubleType()
+
+
+def row_schema(columns: Columns) -> T.StructType:
+    """Schema of a sheet's typed rows: the upload, the row number and ``columns`` by their names."""
+    return T.StructType([T.StructField("file_id", T.LongType()), T.StructField("sheet_row", T.IntegerType()),
+                         *[T.StructField(name, _column_type(name)) for _, name in columns]])
+
+
+ROW_SCHEMA = row_schema(SHEET_COLUMNS)
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -75,6 +85,7 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d*)")
+_NUMBER = re.compile(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?")
 
 
 class UnreadableWorkbook(Exception):
@@ -117,13 +128,14 @@ def _read_xml(zf: zipfile.ZipFile, name: str):
         raise UnreadableWorkbook(f"cannot read part {name}: {exc}") from exc
 
 
-def sheet_part(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
-    """Archive path of the named sheet, or None when the workbook has no such sheet."""
+def sheet_part(zf: zipfile.ZipFile, sheet_name: str | None) -> str | None:
+    """Archive path of the named sheet (of the first one if the name is None), or None when the
+    workbook has no such sheet."""
     book = _read_xml(zf, "xl/workbook.xml")
     rels = _read_xml(zf, "xl/_rels/workbook.xml.rels")
     targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{PKG_REL_NS}Relationship")}
     for sheet in book.iter(f"{MAIN_NS}sheet"):
-        if sheet.get("name") == sheet_name:
+        if sheet_name is None or sheet.get("name") == sheet_name:
             target = targets.get(sheet.get(f"{REL_NS}id"))
             if target is None:
                 raise UnreadableWorkbook(f"sheet {sheet_name!r} has no part")
@@ -179,10 +191,8 @@ def read_number(cell: tuple[str, object] | None) -> tuple[float | None, bool]:
         return value, False
     if kind == "b":
         return float(value), False
-    try:
-        number = float(str(value).strip())
-    except ValueError:
-        return None, True
+    text = str(value).strip()
+    number = float(text) if _NUMBER.fullmatch(text) else math.nan
     return (number, False) if math.isfinite(number) else (None, True)
 
 
@@ -205,60 +215,56 @@ def serial_to_date(serial: float | None) -> date | None:
         return None
 
 
-def decode_rows(file_id: int, content: bytes) -> Iterator[dict]:
-    """Typed visit rows of the workbook's Data sheet; raises UnreadableWorkbook."""
+def decode_rows(file_id: int, content: bytes, sheet: str | None = DATA_SHEET, columns: Columns = SHEET_COLUMNS) -> Iterator[dict]:
+    """Typed rows of one sheet of a workbook; raises UnreadableWorkbook."""
     zf = _open(content)
-    part = sheet_part(zf, DATA_SHEET)
+    part = sheet_part(zf, sheet)
     if part is None:
         return
     strings = shared_strings(zf)
     for row_no, cells in iter_sheet_rows(zf, part, strings):
         if row_no > 1:
-            yield _typed_row(file_id, row_no, cells)
+            yield _typed_row(file_id, row_no, cells, columns)
 
 
-def _typed_row(file_id: int, row_no: int, cells: dict) -> dict:
-    out = {"file_id": file_id, "sheet_row": row_no}
-    for idx, (_, name) in enumerate(SHEET_COLUMNS):
+def _typed_row(file_id: int, row_no: int, cells: dict, columns: Columns) -> dict:
+    """Values by column name; ``unreadable`` names the number columns that hold other text."""
+    out = {"file_id": file_id, "sheet_row": row_no, "unreadable": []}
+    for idx, (_, name) in enumerate(columns):
         cell = cells.get(idx)
-        if name == "obs_date":
+        if name == DATE_COLUMN:
             out[name] = serial_to_date(read_number(cell)[0])
         elif name in TEXT_COLUMNS:
             out[name] = read_text(cell)
         else:
-            value = read_number(cell)[0]
+            value, unreadable = read_number(cell)
+            if unreadable:
+                out["unreadable"].append(name)
             if name in INTEGER_COLUMNS and value is not None:
                 value = int(value) if value == value and abs(value) < 2 ** 31 else None
             out[name] = value
     return out
 
 
-DECODED_SCHEMA = T.StructType(
-    [T.StructField("kind", T.StringType())]
-    + list(ROW_SCHEMA.fields)
-    + [f for f in AUDIT_SCHEMA.fields if f.name != "file_id"]
-)
+def decoded_schema(columns: Columns) -> T.StructType:
+    return T.StructType([T.StructField("kind", T.StringType()), *row_schema(columns).fields,
+                         T.StructField("unreadable", T.ArrayType(T.StringType())),
+                         *[f for f in AUDIT_SCHEMA.fields if f.name != "file_id"]])
 
 
-def decode_upload(file_id: int, path: str, length, content: bytes) -> Iterator[dict]:
-    """Every sheet row of an upload (kind 'row') followed by its audit (kind 'audit'), from
+def decode_upload(file_id: int, path: str, length, content: bytes, sheet: str | None = DATA_SHEET,
+                  columns: Columns = SHEET_COLUMNS) -> Iterator[dict]:
+    """Every row of an upload's sheet (kind 'row') followed by its audit (kind 'audit'), from
     one pass over the workbook."""
-    numeric_idx = [i for i, (_, name) in enumerate(SHEET_COLUMNS) if name in NUMERIC_COLUMNS]
     audit = {"kind": "audit", "file_id": file_id, "path": path, "length": length, "readable": False,
              "has_data_sheet": None, "data_rows": None, "bad_numeric_cells": None, "reason": None}
     rows: list[dict] = []
     try:
         zf = _open(content)
-        part = sheet_part(zf, DATA_SHEET)
-        n = bad = 0
+        part = sheet_part(zf, sheet)
         if part is not None:
             strings = shared_strings(zf)
-            for row_no, cells in iter_sheet_rows(zf, part, strings):
-                if row_no <= 1:
-                    continue
-                n += 1
-                bad += sum(1 for i in numeric_idx if read_number(cells.get(i))[1])
-                rows.append(_typed_row(file_id, row_no, cells))
+            rows = [_typed_row(file_id, row_no, cells, columns) for row_no, cells in iter_sheet_rows(zf, part, strings) if row_no > 1]
     except UnreadableWorkbook as exc:
         audit["reason"] = str(exc)
         yield audit
@@ -266,41 +272,76 @@ def decode_upload(file_id: int, path: str, length, content: bytes) -> Iterator[d
     audit["readable"] = True
     audit["has_data_sheet"] = part is not None
     if part is not None:
-        audit["data_rows"], audit["bad_numeric_cells"] = n, bad
+        audit["data_rows"], audit["bad_numeric_cells"] = len(rows), sum(len(row["unreadable"]) for row in rows)
     else:
-        audit["reason"] = f"no sheet named {DATA_SHEET!r}"
+        audit["reason"] = f"no sheet named {sheet!r}"
     for row in rows:
         row["kind"] = "row"
         yield row
     yield audit
 
 
-def _decode_partition(batches, batch_rows: int = 20000):
+def _decode_partition(batches, sheet: str | None, columns: Columns, batch_rows: int = 20000):
     import pandas as pd
 
-    columns = [f.name for f in DECODED_SCHEMA.fields]
+    names = decoded_schema(columns).names
     for pdf in batches:
         buf = []
         for f, p, n, c in zip(pdf["file_id"], pdf["path"], pdf["length"], pdf["content"]):
-            for row in decode_upload(int(f), p, int(n) if n == n else None, bytes(c)):
-                buf.append([row.get(name) for name in columns])
+            for row in decode_upload(int(f), p, int(n) if n == n else None, bytes(c), sheet, columns):
+                buf.append([row.get(name) for name in names])
                 if len(buf) >= batch_rows:
-                    yield pd.DataFrame(buf, columns=columns)
+                    yield pd.DataFrame(buf, columns=names)
                     buf = []
         if buf:
-            yield pd.DataFrame(buf, columns=columns)
+            yield pd.DataFrame(buf, columns=names)
 
 
-def decoded_uploads(uploads: DataFrame) -> DataFrame:
-    """Sheet rows and audits of every upload in one pass; uploads are spread over tasks by
-    file_id (a workbook cannot be split)."""
+def decoded_uploads(uploads: DataFrame, sheet: str | None = DATA_SHEET, columns: Columns = SHEET_COLUMNS) -> DataFrame:
+    """Rows of one sheet (None: the first) and the audit of every upload in one pass. ``columns``
+    gives (header, name) by position. Uploads are spread over tasks by file_id (a workbook cannot
+    be split)."""
     ship_package(uploads.sparkSession)
     src = uploads.select("file_id", "path", "length", "content").repartition("file_id")
-    return src.mapInPandas(_decode_partition, DECODED_SCHEMA).withColumn("obs_date", F.col("obs_date").cast("date"))
+    return src.mapInPandas(partial(_decode_partition, sheet=sheet, columns=columns), decoded_schema(columns))
+
+
+def _headed_cells(batches, headers: tuple[str, ...]):
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for file_id, content in zip(pdf["file_id"], pdf["content"]):
+            file_id = int(file_id)
+            try:
+                zf = _open(bytes(content))
+                part = sheet_part(zf, None)
+                rows = list(iter_sheet_rows(zf, part, shared_strings(zf))) if part else []
+                titles = {read_text(cell): at for at, cell in reversed(rows[0][1].items())} if rows and rows[0][0] == 1 else {}
+                missing = [h for h in headers if h not in titles]
+                problem = f"no column {missing[0]!r}" if missing else None
+            except UnreadableWorkbook as exc:
+                problem = str(exc)
+            if problem is None:
+                out += [(file_id, row, [None if (c := cells.get(titles[h])) is None else read_text(c) for h in headers], None)
+                        for row, cells in rows if row > 1]
+            out.append((file_id, None, None, problem))
+        yield pd.DataFrame(out, columns=["file_id", "sheet_row", "cells", "problem"], dtype=object)
+
+
+def headed_cells(uploads: DataFrame, headers: tuple[str, ...]) -> DataFrame:
+    """Texts of the columns headed ``headers``, in any position of each upload's first sheet.
+
+    ``file_id``, ``sheet_row`` and ``cells`` for each row below the header, and for each upload one
+    row without a sheet_row, whose ``problem`` is null if it was read.
+    """
+    ship_package(uploads.sparkSession)
+    return uploads.select("file_id", "content").repartition("file_id").mapInPandas(
+        partial(_headed_cells, headers=headers), "file_id long, sheet_row int, cells array<string>, problem string")
 
 
-def rows_of(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("kind") == "row").select(*[f.name for f in ROW_SCHEMA.fields])
+def rows_of(decoded: DataFrame, columns: Columns = SHEET_COLUMNS) -> DataFrame:
+    return decoded.filter(F.col("kind") == "row").select(*row_schema(columns).names)
 
 
 def audits_of(decoded: DataFrame) -> DataFrame:

@@ -237,7 +237,7 @@ def streaming_arrival_counts(spark: SparkSession, source: str, out: str, checkpo
 
 def workbook_upload_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Upload rows (``workbook_files`` layout) as a stream of new files."""
-    return (spark.readStream.schema(tables.WORKBOOK_FILES_SCHEMA)
+    return (spark.readStream.schema(tables.UPLOADS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 

@@ -83,7 +83,7 @@ def test_upload_stream_ingests_each_upload_once(spark, scratch):
     got = sorted((r.file_id, r.sheet_row) for r in spark.read.parquet(target).collect())
     assert got == [(1, 2), (1, 3), (1, 4), (2, 2)]
     assert sorted(r.file_id for r in spark.read.parquet(rejected).collect()) == [3, 4]
-    assert tables.WORKBOOK_FILES_SCHEMA.names == schema.names
+    assert tables.UPLOADS_SCHEMA.names == schema.names
 
 
 def test_any_damage_only_costs_the_damaged_upload():
