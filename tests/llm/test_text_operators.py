@@ -136,3 +136,10 @@ def test_nothing_to_learn_from(spark, model_path):
     assert score_documents(empty, empty, model_path).count() == 0
     assert learn_languages(empty).languages == []
     assert identify_languages(empty, learn_languages(empty)).count() == 0
+
+
+def test_scores_do_not_depend_on_how_the_training_texts_are_dealt_out(spark, data_root, model_path):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    few, many = ({r.doc_id: r.score for r in score_documents(docs, docs.repartition(n), model_path).collect()} for n in (1, 64))
+    assert few.keys() == many.keys()
+    assert all(abs(few[i] - many[i]) <= 1e-6 * abs(few[i]) for i in few)
