@@ -8,6 +8,7 @@ and a text gets the language whose vector has the largest cosine with its own.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,11 @@ from covermap.llm.words import text_slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# Labelled texts that are scored to learn how low the score of a real text can be, the share of their
+# low scores that is still accepted, and the size class of the longest texts (by powers of two).
+SCORED_SAMPLE = 20_000
+LEAST_SHARE = 0.75
+LONGEST_BAND = 12
 _TABLE = 1 << 16
 _RUNS_AT_ONCE = 2048
 
@@ -188,16 +194,64 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def _keep_known(batches: Iterator[pa.RecordBatch], profiles: LanguageProfiles, at: int):
+def _band(text: Column) -> Column:
+    """Size class of a text; the cosines of short texts are lower."""
+    return F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(LONGEST_BAND)).cast("int")
+
+
+def least_scores(documents: DataFrame, profiles: LanguageProfiles, sample: int = SCORED_SAMPLE) -> dict[tuple[str, int], float]:
+    """The score below which a text is no text of a language, by language and size class.
+
+    It lies well under the scores of labelled texts that are recognised rightly; about ``sample``
+    of them are scored, chosen by a hash of the text.
+    """
+    known = documents.select("text", F.col("lang").alias("known")).filter("known is not null and text is not null")
+    share = min(1.0, sample / max(known.count(), 1))
+    some = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1))
+    numbered = some.select(F.array("known", _band(F.col("text")).cast("string")).alias("kind"), "text")
+    scored = in_tasks(numbered, partial(_score_labelled, profiles=profiles), "known string, band int, score double")
+    rows = scored.groupBy("known", "band").agg(F.percentile_approx("score", 0.01).alias("low")).collect()
+    return {(row.known, row.band): LEAST_SHARE * row.low for row in rows}
+
+
+def _score_labelled(batches: Iterator[pa.RecordBatch], profiles: LanguageProfiles):
     for batch in batches:
-        texts = batch.select([batch.schema.names[at]] * 2)
-        known = [row != UNKNOWN for found in _predict_batches([texts], profiles) for row in found.column(1).to_pylist()]
-        yield batch.filter(pa.array(known, pa.bool_()))
+        kinds = batch.column(0).to_pylist()
+        for found in _predict_batches([batch], profiles):
+            rows = [(known, int(band), score) for (known, band), language, score in
+                    zip(kinds, found.column(1).to_pylist(), found.column(2).to_pylist()) if language == known]
+            columns = list(zip(*rows)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.float64()))],
+                                             ["known", "band", "score"])
 
 
-def documents_of_known_language(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The rows whose text has a language, with all their columns; ``und`` rows go. If no
-    language was learned, all rows stay. No shuffle."""
+def _keep_languages(batches: Iterator[pa.RecordBatch], profiles: LanguageProfiles, least: dict[tuple[str, int], float],
+                    wanted: frozenset[str], at: int, lang: int | None):
+    for batch in batches:
+        texts = batch.select([batch.schema.names[at]] * 2)
+        languages, keep = [], []
+        for found in _predict_batches([texts], profiles):
+            for text, language, score in zip(texts.column(0).to_pylist(), found.column(1).to_pylist(), found.column(2).to_pylist()):
+                band = min(int(math.log2(len(text or "") + 1)), LONGEST_BAND)
+                languages.append(language)
+                keep.append(language in wanted and score >= least.get((language, band), 0.0))
+        if lang is not None:
+            given = batch.column(lang).to_pylist()
+            batch = batch.set_column(lang, batch.schema.field(lang), pa.array([g if g is not None else f for g, f in zip(given, languages)], pa.string()))
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
+def documents_in_languages(documents: DataFrame, profiles: LanguageProfiles, least: dict[tuple[str, int], float],
+                           languages: list[str] | None = None) -> DataFrame:
+    """The rows whose text is written in one of ``languages`` (all learned ones by default), with all
+    their columns; a null ``lang`` becomes the language found.
+
+    Texts without a letter go, as do those that resemble no language as much as ``least_scores``
+    asks. If no language was learned, all rows stay. No shuffle.
+    """
     if not profiles.languages:
         return documents
-    return in_tasks(documents, partial(_keep_known, profiles=profiles, at=documents.columns.index("text")), documents.schema)
+    wanted = frozenset(profiles.languages if languages is None else languages)
+    columns = documents.columns
+    return in_tasks(documents, partial(_keep_languages, profiles=profiles, least=least, wanted=wanted, at=columns.index("text"),
+                                       lang=columns.index("lang") if "lang" in columns else None), documents.schema)

@@ -401,11 +401,11 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int
     ``similar_documents``, the document with the smallest doc_id stays. Of rows that repeat a
     doc_id, one stays. Rows without a doc_id can't be told apart and all stay."""
     groups = similar_documents(documents, shingle_words, percent)
-    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("dropped")).distinct())
-    kept = documents.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
-    repeated = stored(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
-                      .filter("count > 1").select("repeated"))
+    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__dropped")).distinct())
+    kept = documents.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    repeated = stored(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias("__repeated")).count()
+                      .filter("count > 1").select("__repeated"))
     if not repeated.take(1):
         return kept
-    match = F.col("doc_id") == F.col("repeated")
+    match = F.col("doc_id") == F.col("__repeated")
     return kept.join(repeated, match, "left_anti").union(kept.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))
