@@ -10,26 +10,37 @@ rate against its own gradient, down to zero at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermap.llm.shared import in_tasks, stored
-from covermap.llm.words import text_slices, word_hashes
+from covermap.llm.words import LOWER, find_words, mix, text_slices
 
-BUCKETS = 1 << 17
-SAMPLE = 20_000
-MIN_DOCUMENTS = 20
+BUCKETS = 1 << 19
+# Most labelled documents of each domain that are learned from; bounds what the driver gets.
+SAMPLE = 3_000
+# Letters of the word beginnings that count besides whole words: they join inflected and misspelt forms.
+BEGINNINGS = (4, 6, 8)
+# Evidence at which a word has half its say; the best on held-out labels is taken.
+EVIDENCE = (20.0, 40.0)
+# Evidence that one word in twenty reaches by chance.
+CHANCE = 3.84
+PENALTY = 0.3
+
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[97:123] = _IS_LETTER[128:] = True
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Softmax regression on the set of a text's words, hashed into buckets."""
+    """Softmax regression on the set of a text's words and word beginnings, hashed into buckets."""
 
     domains: list[str]
     weights: np.ndarray
@@ -42,36 +53,87 @@ class DomainClassifier:
 
 
 def text_features(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """Number of words and distinct word buckets of each text."""
+    """Number of words of each text, and the distinct buckets of its words and their beginnings."""
     for begin, end in text_slices(texts):
-        hashes, at = word_hashes(texts[begin:end])
-        buckets = (hashes % np.uint64(BUCKETS)).astype(np.int32)
-        for i, j in zip(at, at[1:]):
+        words = find_words(texts[begin:end])
+        hashes = [words.hashes]
+        letters = np.zeros(len(words.starts), np.uint64)
+        inside = np.ones(len(words.starts), bool)
+        for place in range(max(BEGINNINGS)):
+            letter = LOWER[words.data[np.minimum(words.starts + place, len(words.data) - 1)]]
+            inside &= (words.starts + place < words.ends) & _IS_LETTER[letter]
+            letters |= np.where(inside, letter, 0).astype(np.uint64) << np.uint64(8 * place)
+            if place + 1 in BEGINNINGS:
+                hashes.append(mix(letters + np.uint64(place)))
+        buckets = (np.stack(hashes, axis=1) % np.uint64(BUCKETS)).astype(np.int32)
+        for i, j in zip(words.edges, words.edges[1:]):
             yield int(j - i), np.unique(buckets[i:j])
 
 
-def fit_classifier(features: list[np.ndarray], domains: list[str], steps: int = 80) -> DomainClassifier:
-    """Fit on the driver, with steps scaled for each weight. Words of fewer than
-    ``MIN_DOCUMENTS`` documents are left out: they tell the sample apart, not the domains."""
-    names = sorted(set(domains))
-    wanted = np.array([names.index(d) for d in domains])
-    seen = np.bincount(np.concatenate([*features, np.empty(0, np.int32)]), minlength=BUCKETS)
-    features = [f[seen[f] >= MIN_DOCUMENTS] for f in features]
+def fit_classifier(features: list[np.ndarray], domains: list[str], counts: dict[str, int]) -> DomainClassifier:
+    """Fit on the driver. ``counts`` has the number of labelled documents of each domain, of which
+    ``features`` may hold only a sample: each document stands for as many as it was drawn from.
+
+    How much evidence a word needs is chosen by the likelihood of a fifth of the documents, in
+    which all domains count alike and copies of one text are on the same side. A domain without
+    documents is never likely; without any documents, all are equally likely.
+    """
+    names = sorted(counts)
+    wanted = np.array([names.index(d) for d in domains], int)
+    stands_for = np.array([counts[d] for d in names]) / np.maximum(np.bincount(wanted, minlength=len(names)), 1)
+    known = np.array([zlib.crc32(f.tobytes()) % 5 > 0 for f in features], bool)
+    if known.all() or not known.any():
+        return _fit(features, wanted, stands_for, names, EVIDENCE[0])
+
+    held_out = np.bincount(wanted[~known], minlength=len(names))
+
+    def misfit(evidence: float) -> float:
+        fitted = _fit([f for f, k in zip(features, known) if k], wanted[known], stands_for, names, evidence)
+        return -sum(np.log(fitted.posteriors(f)[d] + 1e-9) / held_out[d] for f, d, k in zip(features, wanted, known) if not k)
+
+    return _fit(features, wanted, stands_for, names, min(EVIDENCE, key=misfit))
+
+
+def _evidence(doc_domain: np.ndarray, word: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
+    """How surely each word is more or less frequent in a domain than elsewhere: the log-likelihood
+    ratio of its documents in the domain against chance."""
+    inside = np.stack([np.bincount(word[doc_domain == k], minlength=n_words) for k in range(len(sizes))], 1).astype(float)
+    total = inside.sum(axis=1, keepdims=True)
+    chance = total * sizes / max(sizes.sum(), 1)
+    gain = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    return 2 * np.maximum(gain(inside, chance) + gain(total - inside, total - chance), 0)
+
+
+def _fit(features: list[np.ndarray], wanted: np.ndarray, stands_for: np.ndarray, names: list[str], evidence: float,
+         steps: int = 50) -> DomainClassifier:
+    """Softmax regression with steps scaled for each weight. A word's say grows with its evidence,
+    by half at ``evidence``; words that chance explains have none."""
+    k = len(names)
+    sizes = np.bincount(wanted, minlength=k)
     doc = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    word = np.concatenate([*features, np.empty(0, np.int32)])
-    weights = np.zeros((BUCKETS, len(names)))
-    bias = np.log(np.bincount(wanted, minlength=len(names)) / max(len(wanted), 1) + 1e-9)
+    used, word = np.unique(np.concatenate([*features, np.empty(0, np.int32)]), return_inverse=True)
+    found = _evidence(wanted[doc], word, sizes, len(used))
+    telling = found.max(axis=1, initial=0) > CHANCE
+    doc, word = doc[telling[word]], (np.cumsum(telling) - 1)[word[telling[word]]]
+    used, say = used[telling], found[telling] ** 2 / (found[telling] ** 2 + evidence**2)
+    share = sizes * stands_for / max((sizes * stands_for).sum(), 1)
+    bias = np.log(share + 1e-9)
+    importance = (stands_for * sizes.sum() / max((sizes * stands_for).sum(), 1))[wanted]
+    weights = np.zeros((len(used), k))
     squares = np.ones_like(weights)
-    for _ in range(steps):
-        logits = np.stack([np.bincount(doc, weights[word, k], len(features)) for k in range(len(names))], 1) + bias
+    for _ in range(steps if len(used) else 0):
+        logits = np.stack([np.bincount(doc, (weights[:, d] * say[:, d])[word], len(features)) for d in range(k)], 1) + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = odds / odds.sum(axis=1, keepdims=True)
         error[np.arange(len(features)), wanted] -= 1
-        for k in range(len(names)):
-            slope = np.bincount(word, error[doc, k], BUCKETS) + 10.0 * weights[:, k]
-            squares[:, k] += slope**2
-            weights[:, k] -= 0.5 * slope / np.sqrt(squares[:, k])
-    return DomainClassifier(names, weights.astype(np.float32), bias)
+        error *= importance[:, None]
+        for d in range(k):
+            slope = np.bincount(word, error[doc, d], len(used)) * say[:, d] + PENALTY * weights[:, d]
+            squares[:, d] += slope**2
+            weights[:, d] -= 0.5 * slope / np.sqrt(squares[:, d])
+    spread = np.zeros((BUCKETS, k), np.float32)
+    spread[used] = weights * say
+    return DomainClassifier(names, spread, bias)
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]):
@@ -80,19 +142,21 @@ def _sample_features(batches: Iterator[pa.RecordBatch]):
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["features", "domain"])
 
 
-def learn_domains(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DomainClassifier:
-    """Learn domains from labelled documents: ``labels`` has ``doc_id`` and ``domain``.
+def learn_domains(documents: DataFrame, labels: DataFrame, domains: Iterable[str] = (), sample: int = SAMPLE) -> DomainClassifier:
+    """Learn domains from labelled documents: ``labels`` has ``doc_id`` and ``domain``; ``domains``
+    names those to know even if no document has them.
 
-    At most ``sample`` labels are used, chosen by a hash of the id; that bounds what the driver
-    gets. Null labels and ids without a document are skipped.
+    At most ``sample`` labels of each domain are used, chosen by a hash of the id; that bounds what
+    the driver gets and keeps rare domains whole. Null labels and ids without a document are skipped.
     """
-    chosen = stored(labels.select(F.col("doc_id").alias("labelled"), "domain").dropna().distinct()
-                    .orderBy(F.xxhash64("labelled"), "labelled", "domain").limit(sample))
+    labelled = stored(documents.select("doc_id").distinct().join(labels.select("doc_id", "domain").dropna().distinct(), "doc_id"))
+    counts = dict.fromkeys(domains, 0) | {r["domain"]: r["count"] for r in labelled.groupBy("domain").count().collect()}
+    order = Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = stored(labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample)
+                    .select(F.col("doc_id").alias("labelled"), "domain"))
     texts = documents.join(chosen, F.col("doc_id") == F.col("labelled")).select("text", "domain")
-    rows = in_tasks(texts, _sample_features, "features binary, domain string").toPandas()
-    if rows.empty:
-        raise ValueError("no labelled document to learn domains from")
-    return fit_classifier([np.frombuffer(f, np.int32) for f in rows["features"]], list(rows["domain"]))
+    rows = in_tasks(texts, _sample_features, "features binary, domain string").toPandas().sort_values(["domain", "features"])
+    return fit_classifier([np.frombuffer(f, np.int32) for f in rows["features"]], list(rows["domain"]), counts)
 
 
 def _classify(batches: Iterator[pa.RecordBatch], classifier: DomainClassifier):
@@ -155,11 +219,10 @@ def mix_documents(documents: DataFrame, labels: DataFrame, shares: dict[str, flo
     ``shares`` maps domain names of ``labels`` to their wanted share; a domain left out gets
     none. ``budget`` is the wanted number of words in all, as a multiple of what there is.
     Returns ``doc_id``, ``n_words``, ``domain`` (the likeliest, first by name among equals),
-    ``posteriors`` and ``rate`` for each input row.
+    ``posteriors`` and ``rate`` for each input row; an empty table gives an empty result. The
+    share of a domain without labelled documents can't be met.
     """
-    classifier = learn_domains(documents, labels, sample)
-    if unknown := set(shares) - set(classifier.domains):
-        raise ValueError(f"no labelled document of domains {sorted(unknown)}")
+    classifier = learn_domains(documents.select("doc_id", "text"), labels, shares, sample)
     scored = stored(domain_posteriors(documents, classifier))
     total = scored.agg(F.sum("n_words")).first()[0] or 0
     scale = budget * total / (sum(shares.values()) or 1.0)
