@@ -45,7 +45,7 @@ STATEMENTS = {
 _UNDER = "under (the )?(terms (and conditions )?of )?(the )?"
 _BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met ")
-_BSD_ENDORSEMENT = "(neither the names? |names? of .{1,200} may not be used to endorse )"
+_BSD_ENDORSEMENT = "(neither the names? |names? of .* may not be used to endorse )"
 
 
 def _gnu(kind: str, version: int, title: str) -> list[str]:
@@ -64,9 +64,9 @@ WORDINGS = {
     "AGPL-3.0": [*_gnu("affero ", 3, "19 november 2007"), f"{_UNDER}gnu affero public license version 3 "],
     "Apache-2.0": [f"{_UNDER}apache license (v|version |v )?2 ", "apache license version 2 0 january 2004 "],
     "BSD-2-Clause": [f"{_UNDER}(simplified bsd|bsd 2 clause|2 clause bsd) license ",
-                     f"{_BSD}(?!.{{0,800}}({_BSD_ENDORSEMENT}|all advertising materials ))"],
+                     f"{_BSD}(?!.*({_BSD_ENDORSEMENT}|all advertising materials ))"],
     "BSD-3-Clause": [f"{_UNDER}(new bsd|modified bsd|bsd 3 clause|3 clause bsd) license ",
-                     f"{_BSD}(?!.{{0,800}}all advertising materials ).{{0,800}}{_BSD_ENDORSEMENT}"],
+                     f"{_BSD}(?!.*all advertising materials ).*{_BSD_ENDORSEMENT}"],
     "CC-BY-4.0": _creative_commons("by", "attribution"),
     "CC-BY-NC-4.0": _creative_commons("by nc", "attribution noncommercial"),
     "CC-BY-SA-4.0": _creative_commons("by sa", "attribution sharealike"),
@@ -77,13 +77,14 @@ WORDINGS = {
             "without fee is hereby granted provided that the above copyright notice and this permission notice appear "],
     "LGPL-3.0": _gnu("lesser ", 3, "29 june 2007"),
     "MIT": [f"{_UNDER}mit license ", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            ".{1,500} the above copyright notice and this permission notice "],
+            ".* the above copyright notice and this permission notice "],
     "MPL-2.0": ["terms of the mozilla public license (v|version |v )?2 ", f"{_UNDER}mozilla public license (v|version |v )?2 ",
                 "^ mozilla public license version 2 0 "],
 }
 # Some text of each wording, quick to look for.
 _WORDED = r"(?i)licen[cs]|permission|redistribution|cc0|creativecommons"
 COMMON_WORDS = {"by", "general", "is", "of", "public", "subject", "terms", "the", "this", "to", "under", "work"}
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = r"[a-z]+|[0-9]+"
 
@@ -137,7 +138,10 @@ def worded_licences(files: DataFrame, names: list[str]) -> DataFrame:
     found = [F.when(F.col("said").rlike("|".join([
         *(f" {w}" if w[0] != "^" else w for w in WORDINGS[n]), f"^ (the )?{words(n)} license ",
         f" spdx license identifier ({spdx} (or|and) )*{words(n)} (?!0 )"])), n) for n in known]
-    return (files.filter(F.col("text").rlike(_WORDED)).select("path", F.concat(F.lit(" "), F.trim(text), F.lit(" ")).alias("said"))
+    # Each text that starts like a BSD licence is read by itself, so that its clauses are its own.
+    parts = F.split(F.trim(text), f"(?={_BSD})")
+    return (files.filter(F.col("text").rlike(_WORDED)).select("path", F.explode(parts).alias("said"))
+            .withColumn("said", F.concat(F.lit(" "), F.trim("said"), F.lit(" ")))
             .select("path", F.explode(F.array_compact(F.array(*found, F.lit(None).cast("string")))).alias("licence")))
 
 
@@ -184,14 +188,20 @@ def licence_of_files(files: DataFrame, statements: dict[str, list[str]] = STATEM
     Needs ``path`` (parts joined by ``/``) and ``text``. Returns, for each distinct path,
     ``path``, ``licences`` (sorted), ``stated_by`` (the file itself, or the directory whose
     licence files it falls under) and ``similarity`` of the closest statement. A file that
-    states no licence takes those of the nearest directory above it that has some; where there
-    is none, the three columns are null. Rows with a null path are left out, a null text states
+    states no licence takes those of the nearest directory above it with a licence file; where
+    there is none, the three columns are null. A licence file that states none of the known
+    licences has the licence ``unknown``, which the files below it inherit like any other; one
+    without a letter is passed over. Rows with a null path are left out, a null text states
     nothing, and rows that repeat a path count as one file.
     """
     files = files.select("path", "text").filter("path is not null")
     stated = stored(stated_licences(files, statements, least).groupBy("path").agg(
         F.sort_array(F.collect_set("licence")).alias("licences"), F.max("similarity").alias("similarity")))
-    above = (stated.filter(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE))
+    licence_file = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)
+    unknown = (files.filter(licence_file & F.col("text").rlike(r"\p{L}")).select("path").distinct().join(stated, "path", "left_anti")
+               .select("path", F.array(F.lit(UNKNOWN)).alias("licences"), F.lit(None).cast("double").alias("similarity")))
+    stated = stored(stated.union(unknown))
+    above = (stated.filter(licence_file)
              .groupBy(_directory(F.col("path")).alias("directory"))
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("licences")))).alias("licences"),
                   F.max("similarity").alias("similarity")))
