@@ -30,6 +30,9 @@ BUCKETS = 1 << 17
 MIN_OVERLAP = 0.7
 MIN_OVERLAP_WITH_ANSWER = 0.5
 ANSWER_DISTANCE = 48
+# Items of fewer words than these count only word for word, or only as a document's whole text:
+# scattered or single words of theirs turn up by chance.
+LEAST_REWORDED, LEAST_WITHIN_TEXT = 8, 3
 ITEMS_AT_ONCE = 10_000
 _BLOCK = 1 << 14
 _PLACES_AT_ONCE = 1 << 20
@@ -191,6 +194,10 @@ def find_in_texts(texts: list[str | None], items: Items) -> dict[tuple[int, int]
             wanted, answer = items.words[item], items.answers[item]
             text = int(np.searchsorted(edges, begin, "right")) - 1
             window = hashes[begin : min(edges[text + 1], begin + 3 * len(wanted))]
+            if len(wanted) < LEAST_REWORDED and not _holds(window, wanted):
+                continue
+            if len(wanted) < LEAST_WITHIN_TEXT and edges[text + 1] - edges[text] > len(wanted):
+                continue
             overlap = common_subsequence(wanted, window) / len(wanted)
             if overlap < MIN_OVERLAP:
                 reach = ANSWER_DISTANCE + len(answer)
@@ -217,12 +224,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text`` and may
     have an ``answer``. Returns ``doc_id``, ``item_id``, ``overlap`` (share of the item's words
     found in order, 0.7 or more, or 0.5 with the answer) and ``cosine`` (of the TF-IDF vectors of
-    the item and the words around its place), one row for each item in each document row. Null or wordless documents and items match nothing. Items are taken
-    in blocks of ten thousand, each looked for in all documents.
+    the item and the words around its place), one row for each item in each document row. Capitals
+    of any alphabet equal small letters. Items of fewer than eight words count only word for word,
+    and those of one or two words only as a whole text. Null or wordless documents and items match
+    nothing. Items are taken in blocks of ten thousand, each looked for in all documents.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), "text")
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    wanted = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text", answer.alias("answer"))
+    docs = documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+    answer = F.lower("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
+    wanted = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"), answer.alias("answer"))
               .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).distinct())
     inverse = inverse_frequencies(docs)
     blocks = -(-wanted.count() // ITEMS_AT_ONCE)
