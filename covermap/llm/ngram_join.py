@@ -398,14 +398,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents``, with all their columns, less near duplicates: of each group of
-    ``similar_documents``, the document with the smallest doc_id stays. Of rows that repeat a
-    doc_id, one stays. Rows without a doc_id can't be told apart and all stay."""
-    groups = similar_documents(documents, shingle_words, percent)
-    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__dropped")).distinct())
-    kept = documents.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
-    repeated = stored(groups.filter("doc_id is not null").groupBy(F.col("doc_id").alias("__repeated")).count()
-                      .filter("count > 1").select("__repeated"))
-    if not repeated.take(1):
-        return kept
-    match = F.col("doc_id") == F.col("__repeated")
-    return kept.join(repeated, match, "left_anti").union(kept.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))
+    ``similar_documents``, the document with the smallest doc_id stays. Where ids repeat or are
+    null, rows are told apart by their place in the table, and the first of each group stays."""
+    ids = documents.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
+    if ids[0] == ids[1]:
+        rows = documents.withColumn("__row", F.col("doc_id").cast("long"))
+    else:
+        rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words, percent)
+    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__row")))
+    return rows.join(dropped, "__row", "left_anti").select(*documents.columns)

@@ -126,6 +126,23 @@ def test_licences_come_from_the_nearest_directory(spark):
                    "a/b/COPYING.txt": (["Apache-2.0"], "a/b/COPYING.txt"), "c/x.py": (None, None), "a/b/own.py": (["GPL-3.0"], "a/b/own.py")}
 
 
+def test_an_unknown_licence_file_hides_those_above_it(spark):
+    rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/LICENSE", "All rights reserved. Proprietary."), ("a/b/c/x.py", "code"),
+            ("a/d/LICENSE", " "), ("a/d/x.py", "code"), ("a/e/UNLICENSE", "This is free software."), ("a/e/x.py", None)]
+    got = {r.path: (r.licences, r.stated_by) for r in licence_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got["a/b/LICENSE"] == (["unknown"], "a/b/LICENSE") and got["a/b/c/x.py"] == (["unknown"], "a/b")
+    assert got["a/d/x.py"] == (["MIT"], "a") and got["a/e/x.py"] == (["unknown"], "a/e")
+
+
+def test_clauses_count_however_far_off_they_are(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met: {} end.")
+    names = "Neither the name of the owner nor the names of its contributors may be used."
+    rows = [("far", bsd.format("conditions " * 900 + names)), ("both", bsd.format("first") + bsd.format(names)), ("two", bsd.format("first"))]
+    got = {r.path: r.licences for r in licence_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"far": ["BSD-3-Clause"], "both": ["BSD-2-Clause", "BSD-3-Clause"], "two": ["BSD-2-Clause"]}
+
+
 MIT_TEXT = """{title}Copyright (c) 2020 Someone
 
 Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -164,7 +181,7 @@ STATED = [
 def test_licence_texts_and_headers_are_recognised(spark):
     rows = [(f"{i}/LICENSE", text) for i, (_, text) in enumerate(STATED)] + [("0/below/x.py", "code")]
     got = {r.path: r.licences for r in licence_of_files(spark.createDataFrame(rows, "path string, text string")).collect()}
-    assert got == {f"{i}/LICENSE": name and [name] for i, (name, _) in enumerate(STATED)} | {"0/below/x.py": ["MIT"]}
+    assert got == {f"{i}/LICENSE": [name or "unknown"] for i, (name, _) in enumerate(STATED)} | {"0/below/x.py": ["MIT"]}
 
 
 def test_common_subsequence():
@@ -217,6 +234,11 @@ def test_items_of_any_length_are_found(spark):
     assert leaks(spark, docs, items) == {(i, i) for i in range(5)}
 
 
+def test_short_items_count_only_word_for_word(spark):
+    docs = ["to the lake and what a day it really is", "Oh, WHAT day is it now?", "the", "UN ÉTÉ À LA PLAGE"]
+    assert leaks(spark, docs, ["what day is it", "the", "un été à la plage"]) == {(1, 0), (2, 1), (3, 2)}
+
+
 def test_rates_meet_the_targets(spark):
     rng = random.Random(6)
     rows = [(rng.randrange(1, 900), [p, 1 - p]) for p in (rng.random() for _ in range(400))]
@@ -226,6 +248,22 @@ def test_rates_meet_the_targets(spark):
     assert [sum(r.rate * r.n_words * r.posteriors[k] for r in got) for k in (0, 1)] == pytest.approx([90_000, 30_000], rel=0.01)
 
 
+def test_words_of_a_rare_domain_count(spark):
+    rng = random.Random(12)
+    texts = [made_up_text(rng, 40, 300) + (" rareword" if i % 40 == 0 else "") for i in range(800)]
+    labels = [(i, "rare" if i % 40 == 0 else "usual") for i in range(600)]
+    got = mix_documents(spark.createDataFrame(list(enumerate(texts)), DOCUMENT), spark.createDataFrame(labels, "doc_id long, domain string"),
+                        {"usual": 1.0, "missing": 0.0}).collect()
+    assert {r.doc_id for r in got if r.doc_id >= 600 and r.domain == "rare"} == {600, 640, 680, 720, 760}
+
+
+def test_mixing_without_documents_or_labels(spark):
+    none = spark.createDataFrame([], "doc_id long, domain string")
+    assert mix_documents(spark.createDataFrame([], DOCUMENT), none, {"good": 1.0}).count() == 0
+    got = mix_documents(spark.createDataFrame([(1, "a b"), (2, None)], DOCUMENT), none, {"good": 0.5, "bad": 0.5}).collect()
+    assert [r.rate for r in got] == pytest.approx([1.0, 1.0])
+
+
 def test_mixing_follows_the_labels(spark):
     rng = random.Random(7)
     rows = [(i, made_up_text(rng, 40, 300) + (" bad" if i % 4 == 0 else " good")) for i in range(400)] + [(999, None)]
