@@ -146,12 +146,12 @@ def codominant_pairs(codominant: DataFrame, species: tuple[str, ...] = TRACKED_S
 
     Each site-month's set of leaders is a bit mask; sets are counted per distinct mask (at
     most 2^8 per region) before pairs are listed, so the pair expansion is bounded by the
-    species count, not by the number of sites.
+    species count, not by the number of sites. Leading covers may stand for the codominant rows.
     """
     ordinal = {s: i for i, s in enumerate(species)}
     ords = F.create_map(*[x for s, i in ordinal.items() for x in (F.lit(s), F.lit(i))])
-    drawn = codominant.filter(F.col("cover").isNotNull()).withColumn(
-        "__bit", F.pow(F.lit(2), ords[F.col("species")]).cast("int"))
+    bit = F.col("leaders") if "leaders" in codominant.columns else F.pow(F.lit(2), ords[F.col("species")]).cast("int")
+    drawn = codominant.filter(F.col("cover").isNotNull()).withColumn("__bit", bit)
     masks = drawn.groupBy(*GROUP).agg(F.bit_or("__bit").alias("mask"))
     per_mask = masks.groupBy("region", "mask").agg(F.count(F.lit(1)).alias("n"))
     pair_list = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))

@@ -9,6 +9,8 @@ rows. Windows only run over small per-group summaries or over the tied leaders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,6 +227,32 @@ def codominant_species(records: DataFrame, registry: DataFrame,
     )
 
 
+def leading_covers(records: DataFrame, registry: DataFrame,
+                   species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
+    """Who leads each located site and display month, without a row for each tied pair: per
+    survey, the top non-zero ``cover``, the ``leaders`` (bit i for the i-th species) and
+    ``n_leaders``, the number of (row, species) pairs that :func:`codominant_species` lists.
+
+    Rows are summed up per survey and cover first, so the window sees a few rows of each
+    site-month and nothing is joined back.
+    """
+    row_top = F.greatest(*[F.when(F.col(s) != 0, F.col(s)) for s in species])
+    rows = labelled_sites(records, registry, species).withColumn("cover", row_top)
+    leads = [F.coalesce((F.col(s) == F.col("cover")).cast("int"), F.lit(0)) for s in species]
+    bits = [F.shiftleft(lead, i) for i, lead in enumerate(leads)]
+    covers = rows.groupBy(*GROUP, "survey_number", "cover").agg(
+        F.bit_or(reduce(Column.__add__, bits)).alias("leaders"),
+        F.sum(reduce(Column.__add__, leads)).alias("n_leaders"),
+        F.min("record_id").alias("__first"),
+    )
+    site_month = Window.partitionBy(*GROUP)
+    ranked = covers.withColumns({"__top": F.max("cover").over(site_month), "__lowest": F.min("__first").over(site_month)})
+    bare_first = F.col("__top").isNull() & (F.col("__first") == F.col("__lowest"))
+    return ranked.filter((F.col("cover") == F.col("__top")) | bare_first).select(
+        *GROUP, "survey_number", "cover", "leaders",
+        F.when(F.col("cover").isNull(), F.lit(1)).otherwise(F.col("n_leaders")).alias("n_leaders"))
+
+
 def top_species_per_site(records: DataFrame, registry: DataFrame, depth: int = 3,
                          species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
     """Candidates (non-null, non-zero covers) whose competition rank by descending cover is

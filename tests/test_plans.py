@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from covermap.operators import history, ranking, spatial, summary
+from covermap.operators import figures, history, ranking, spatial, summary
 from covermap.plans import sites, summaries
 from covermap.sources import tables
 
@@ -69,3 +69,13 @@ def test_chosen_regions_are_filtered_in_the_scan(spark, data_root):
         assert "In(region, [STA1W_5B])" in physical(chosen) or "EqualTo(region,STA1W_5B)" in physical(chosen)
         expected = job(spark, tables_dir).filter("region = 'STA1W_5B'")
         assert chosen.count() == expected.count() > 0
+
+
+def test_facets_and_pairs_need_no_tie_positions(inputs):
+    records, registry, _, _ = inputs
+    leaders, ties = ranking.leading_covers(records, registry), ranking.codominant_species(records, registry)
+    dominant = ranking.dominant_species(records, registry)
+    for build in (history.codominant_pairs, lambda rows: figures.distinct_facets(dominant, rows)):
+        light, full = build(leaders), build(ties)
+        assert physical(light).count("Exchange hashpartitioning") <= physical(full).count("Exchange hashpartitioning") - 3
+        assert light.exceptAll(full).count() == full.exceptAll(light).count() == 0 < light.count()
