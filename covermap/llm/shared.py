@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from covermap.session import checkpoint_dir, ship_package
+from covermap.session import ship_package
+from covermap.sources.sinks import new_folder, stored
 
-
-def new_folder(spark: SparkSession) -> str:
-    """Path of a folder in the shared checkpoint folder that nothing has used yet."""
-    return f"{checkpoint_dir(spark)}/tables-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
-
-    Cuts the lineage: later steps read files that survive the loss of any executor, and the
-    planner knows the table's real size. Each call writes a folder of its own.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["in_tasks", "new_folder", "stored", "tasks"]
 
 
 def tasks(df: DataFrame) -> int:

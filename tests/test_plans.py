@@ -4,14 +4,17 @@ species statistics shuffle wide rows rather than the unpivoted ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from covermap.operators import figures, history, ranking, spatial, summary
+from covermap.operators import figures, history, quality, ranking, spatial, summary
 from covermap.plans import sites, summaries
 from covermap.sources import tables
 
+import fixtures
+
 
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -79,3 +82,14 @@ def test_facets_and_pairs_need_no_tie_positions(inputs):
         light, full = build(leaders), build(ties)
         assert physical(light).count("Exchange hashpartitioning") <= physical(full).count("Exchange hashpartitioning") - 3
         assert light.exceptAll(full).count() == full.exceptAll(light).count() == 0 < light.count()
+
+
+def test_only_rows_that_may_conflict_are_told_apart(spark, scratch):
+    visit = lambda i, chara, **extra: fixtures.record(
+        i, "A", 1, dt.date(2020, 2, 1), "Visited", 26.6, -80.4, [chara] + [0] * 7, **extra)
+    rows = [visit(1, 3), visit(2, 1, typha=-0.0), visit(2, 1, typha=-0.0), visit(3, 3), visit(4, 2, comments="another visit")]
+    records = tables.sav_records(spark, fixtures.write_tables(spark, scratch, rows))
+    found = quality.conflicting_duplicates(records)
+    assert [(r.site, r.species, r.n_rows, r.n_values) for r in found.collect()] == [("A", "chara", 3, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("LeftSemi")
