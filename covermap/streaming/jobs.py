@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
 from covermap.operators import clean, ranking, reshape, summary
+from covermap.session import STATE_ON_DISK
 from covermap.sources import tables, workbooks
 from covermap.sources.sinks import read_runs, rebalanced, write_partitioned, write_run
 
@@ -34,8 +35,20 @@ def sheet_row_stream(spark: SparkSession, source: str, files_per_trigger: int =
             .parquet(source))
 
 
-def _run(writer, available_now: bool = True):
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _start(spark: SparkSession, writer, available_now: bool):
+    """Start a query that keeps its state on disk, whatever the session's own settings are."""
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _run(spark: SparkSession, writer, available_now: bool = True):
+    query = _start(spark, writer, available_now)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -57,7 +70,7 @@ def survey_stream_ingest(spark: SparkSession, source: str, target: str, checkpoi
     rows = sheet_row_stream(spark, source, files_per_trigger).dropDuplicates(["record_id"])
     writer = (typed_stream_rows(rows).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", target))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def merge_keyed(batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None) -> DataFrame:
@@ -91,35 +104,35 @@ def survey_statistics_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFr
 
 
 def survey_presence_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
-    """Distinct visit contents (covers zero-filled) counted per survey, with those present."""
+    """Distinct visit contents (covers zero-filled) counted per survey, with those present. A digest
+    of each visit is all that is remembered of it."""
     filled = clean.zero_filled(rows, species)
-    content = clean.content_columns(filled)
-    visits = filled.select(*content).dropDuplicates(content)
-    present = reshape.presence_flag(species)
-    return visits.groupBy("region", "survey_number").agg(
-        F.count(F.lit(1)).alias("n_visits"), F.sum(present).cast("long").alias("n_present"))
+    visits = filled.select("region", "survey_number", reshape.presence_flag(species).alias("present"),
+                           clean.content_digest(filled, clean.content_columns(filled)).alias("visit"))
+    return visits.dropDuplicates(["visit"]).groupBy("region", "survey_number").agg(
+        F.count(F.lit(1)).alias("n_visits"), F.sum("present").cast("long").alias("n_present"))
+
+
+def with_visit(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
+    """``rows`` with a digest of all their content but the tracked covers, as ``visit``."""
+    return rows.withColumn("visit", clean.content_digest(rows, clean.content_columns(rows, exclude=species)))
 
 
 def conflict_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
-    """Per visit content other than tracked covers: each species' least and greatest cover."""
-    filled = clean.zero_filled(rows, species)
-    non_cover = [c for c in clean.content_columns(filled) if c not in species]
-    bounds = []
-    for s in species:
-        bounds += [F.min(s).alias(f"__lo_{s}"), F.max(s).alias(f"__hi_{s}")]
-    return filled.groupBy(*non_cover).agg(*bounds)
-
-
-def fail_on_conflicts(batch: DataFrame, epoch_id: int) -> None:
-    """Stop the stream, naming the groups, when rows agree except in tracked covers."""
-    differ = None
-    for s in TRACKED_SPECIES:
-        d = F.col(f"__lo_{s}") != F.col(f"__hi_{s}")
-        differ = d if differ is None else differ | d
-    bad = batch.filter(differ).select(
-        "region", "site", "survey_number", "source_file", "date").limit(100).collect()
+    """Per visit content other than tracked covers: the least and greatest digest of the covers."""
+    filled = with_visit(clean.zero_filled(rows, species), species)
+    covers = clean.content_digest(filled, list(species))
+    return filled.groupBy("visit").agg(F.min(covers).alias("least"), F.max(covers).alias("greatest"))
+
+
+def fail_on_conflicts(batch: DataFrame, landed: DataFrame) -> None:
+    """Stop the stream, naming the groups, when rows agree except in tracked covers. ``landed`` holds
+    the rows landed so far, where the names are looked up."""
+    bad = [row.visit for row in batch.filter("least != greatest").select("visit").limit(100).collect()]
     if bad:
-        raise ValueError(f"{summary.CONFLICT}: " + "; ".join(str(row.asDict()) for row in bad))
+        named = with_visit(landed).filter(F.col("visit").isin(bad)).select(
+            "region", "site", "survey_number", "source_file", "date").distinct().collect()
+        raise ValueError(f"{summary.CONFLICT}: " + "; ".join(str(row.asDict()) for row in named))
 
 
 def summary_from_state(stats: DataFrame, presence: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
@@ -146,8 +159,9 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     contents. Each emits, per batch, the surveys it changed (update mode); they replace the
     stored rows of those surveys, and the summary is rebuilt from the two small tables. A
     late row for an old survey updates that survey's aggregates instead of adding rows. A
-    third stateful aggregation keeps the least and greatest cover vector per visit content
-    and stops the stream, naming the rows, when they differ, as the batch summary fails."""
+    third stateful aggregation keeps the least and greatest digest of the covers per visit content
+    and stops the stream, naming the rows, when they differ, as the batch summary fails. State is
+    kept on disk and holds digests and ids, not whole rows."""
     keys = ["region", "survey_number"]
     rows = clean.drop_unvisited(clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry))
     paths = {"stats": f"{state}/stats", "presence": f"{state}/presence"}
@@ -166,13 +180,16 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
                 rebuild()
         return process
 
-    writers = [conflict_stream(rows).writeStream.outputMode("update").foreachBatch(fail_on_conflicts)
+    def check(batch: DataFrame, epoch_id: int) -> None:
+        fail_on_conflicts(batch, batch.sparkSession.read.schema(tables.SAV_RECORDS_SCHEMA).parquet(source))
+
+    writers = [conflict_stream(rows).writeStream.outputMode("update").foreachBatch(check)
                .option("checkpointLocation", f"{checkpoint}/conflicts")]
     for name, agg in kept.items():
         writers.append(agg.writeStream.outputMode("update").foreachBatch(merge_into(name))
                        .option("checkpointLocation", f"{checkpoint}/{name}"))
     # The three queries are independent until the rebuild, so they run side by side.
-    queries = [w.trigger(availableNow=True).start() if available_now else w.start() for w in writers]
+    queries = [_start(spark, w, available_now) for w in writers]
     if available_now:
         try:
             for q in queries:
@@ -206,7 +223,7 @@ def streaming_dominant_species(spark: SparkSession, source: str, registry: DataF
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def arrival_counts(rows: DataFrame, late_days: int = 60) -> DataFrame:
@@ -232,7 +249,7 @@ def streaming_arrival_counts(spark: SparkSession, source: str, out: str, checkpo
         merge_keyed(batch, out, ["region", "arrival_day"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def workbook_upload_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -259,4 +276,4 @@ def workbook_stream_ingest(spark: SparkSession, source: str, landing: str, rejec
         decoded.unpersist()
 
     writer = uploads.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)

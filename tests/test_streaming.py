@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from covermap.operators import ranking, summary
 from covermap.sources import tables
@@ -99,3 +100,22 @@ def test_sheet_streams_match_batch_jobs_across_restarts(spark, scratch):
     assert arrivals.groupBy().sum("late_rows").first()[0] == late
     skipped = sum(1 for r in all_rows() if r["sav_status"] and "not visited" in r["sav_status"].lower())
     assert arrivals.groupBy().sum("not_visited").first()[0] == skipped
+
+
+def test_state_is_on_disk_and_conflicts_are_named(spark, scratch):
+    # A session that keeps state in the heap unless a job says otherwise, and made-up rows.
+    own = spark.newSession()
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", heap)
+    landing = os.path.join(scratch, "landing")
+    registry = own.createDataFrame(fixtures.registry_rows(), tables.CELL_REGISTRY_SCHEMA)
+    rows = fixtures.golden_records()
+    paths = [os.path.join(scratch, name) for name in ("state", "out", "checkpoint")]
+    land(landing, "part-0.parquet", rows[:8])
+    for query in jobs.streaming_species_summary(own, landing, registry, *paths):
+        for operator in query.lastProgress.stateOperators:
+            assert "rocksdbPutCount" in operator.customMetrics
+    assert own.conf.get("spark.sql.streaming.stateStore.providerClass") == heap
+    land(landing, "part-1.parquet", [dict(rows[7], record_id=20, chara=3.0)])
+    with pytest.raises(Exception, match="agree except in tracked covers.*'site': 'B', 'survey_number': 2"):
+        jobs.streaming_species_summary(own, landing, registry, *paths)
