@@ -41,17 +41,15 @@ class Pieces:
     weights: np.ndarray
 
     def __post_init__(self):
-        # Two tables of slots; what finds its slot taken in the first goes into the second.
+        # Tables of slots; what finds its slot taken in one goes into the next.
         self.tables = []
         left = np.arange(len(self.hashes))
-        for turn in range(4):
+        while len(left):
             slots = np.full(1 << _SLOTS, -1, dtype=np.int32)
-            at = self._slot(self.hashes[left], turn)
+            at = self._slot(self.hashes[left], len(self.tables))
             slots[at] = left
             self.tables.append(slots)
             left = left[slots[at] != left]
-            if not len(left):
-                break
 
     def _slot(self, hashes: np.ndarray, turn: int) -> np.ndarray:
         return (mix(hashes + np.uint64(turn)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
@@ -155,8 +153,7 @@ def _equal_words(pieces: Pieces, letters: np.ndarray, counts: np.ndarray | None)
 
 
 def _long_word(pieces: Pieces, letters: np.ndarray, counts: np.ndarray | None) -> float:
-    """One long word, from left to right, all pieces that begin at a place at once. It adds
-    nothing to the expected counts: such strings are seldom words."""
+    """One long word, from left to right, all pieces that begin at a place at once."""
     stop = len(pieces.weights) - 2
     forward = np.full(len(letters) + 1, -np.inf)
     forward[0] = 0
@@ -174,4 +171,16 @@ def _long_word(pieces: Pieces, letters: np.ndarray, counts: np.ndarray | None) -
         end = min(longest, len(letters) - begin)
         forward[begin + 1 : begin + end + 1] = np.logaddexp(
             forward[begin + 1 : begin + end + 1], forward[begin] + weights[:end, begin])
-    return float(forward[-1] + pieces.weights[stop])
+    total = forward[-1] + pieces.weights[stop]
+    if counts is not None:
+        backward = np.full(len(letters) + 1, -np.inf)
+        backward[-1] = pieces.weights[stop]
+        for begin in range(len(letters) - 1, -1, -1):
+            end = min(longest, len(letters) - begin)
+            backward[begin] = np.logaddexp.reduce(weights[:end, begin] + backward[begin + 1 : begin + end + 1])
+        for k in range(longest):
+            n = len(letters) - k
+            share = np.exp(forward[:n] + weights[k, :n] + backward[k + 1 :] - total)
+            counts += np.bincount(at[k, :n], share, minlength=len(counts))
+        counts[stop] += 1
+    return float(total)

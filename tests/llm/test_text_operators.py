@@ -115,6 +115,17 @@ def test_lattice_sums_over_all_segmentations(model):
     assert np.isfinite(word_log_probabilities(pieces, long.data, long.starts, long.ends)).all()
 
 
+def test_long_words_teach_pieces_like_short_ones(model, monkeypatch):
+    pieces = read_pieces(model)
+    found = find_words(["the" * 40 + " " + "zqétions" * 20])
+    learned = []
+    for longest_side_by_side in (64, 1000):
+        monkeypatch.setattr("covermap.llm.lattice._LONG", longest_side_by_side)
+        learned.append(np.zeros(len(pieces.weights)))
+        word_log_probabilities(pieces, found.data, found.starts, found.ends, learned[-1])
+    assert learned[0] == pytest.approx(learned[1]) and learned[0][-2] == 2 and learned[0].sum() > 40
+
+
 def test_scores_against_counts(spark, model_path):
     training = ["the cat sat", "the dog sat down", None, "the end"]
     rows = [(i, t) for i, t in enumerate(ODD_TEXTS + ["the cat", "cat the"])]
