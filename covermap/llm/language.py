@@ -24,9 +24,9 @@ from covermap.llm.words import text_slices
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
-# Labelled texts that are scored to learn how low the score of a real text can be, the share of their
-# low scores that is still accepted, and the size class of the longest texts (by powers of two).
-SCORED_SAMPLE = 20_000
+# The share of the low scores of labelled texts that is still accepted, the steps in which these scores
+# are counted, and the size class of the longest texts (by powers of two).
+SCORE_STEPS = 10_000
 LEAST_SHARE = 0.75
 LONGEST_BAND = 12
 _TABLE = 1 << 16
@@ -199,18 +199,17 @@ def _band(text: Column) -> Column:
     return F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(LONGEST_BAND)).cast("int")
 
 
-def least_scores(documents: DataFrame, profiles: LanguageProfiles, sample: int = SCORED_SAMPLE) -> dict[tuple[str, int], float]:
+def least_scores(documents: DataFrame, profiles: LanguageProfiles) -> dict[tuple[str, int], float]:
     """The score below which a text is no text of a language, by language and size class.
 
-    It lies well under the scores of labelled texts that are recognised rightly; about ``sample``
-    of them are scored, chosen by a hash of the text.
+    It lies well under the scores of labelled texts that are recognised rightly, of which all are
+    scored. Scores are counted in small steps, so that no group holds more than a few values.
     """
     known = documents.select("text", F.col("lang").alias("known")).filter("known is not null and text is not null")
-    share = min(1.0, sample / max(known.count(), 1))
-    some = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1))
-    numbered = some.select(F.array("known", _band(F.col("text")).cast("string")).alias("kind"), "text")
+    numbered = known.select(F.array("known", _band(F.col("text")).cast("string")).alias("kind"), "text")
     scored = in_tasks(numbered, partial(_score_labelled, profiles=profiles), "known string, band int, score double")
-    rows = scored.groupBy("known", "band").agg(F.percentile_approx("score", 0.01).alias("low")).collect()
+    step = F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS
+    rows = scored.groupBy("known", "band").agg(F.percentile(step, 0.01).alias("low")).collect()
     return {(row.known, row.band): LEAST_SHARE * row.low for row in rows}
 
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from covermap.llm import fingerprints
-from covermap.llm.language import identify_languages, learn_languages
+from covermap.llm.language import LEAST_SHARE, identify_languages, learn_languages, least_scores
 from covermap.llm.lattice import read_pieces, word_log_probabilities
 from covermap.llm.scoring import score_documents
 from covermap.llm.tokens import PieceCounter, count_tokens
@@ -97,6 +97,16 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_every_labelled_text_counts_for_the_least_scores(spark):
+    # Made-up texts, one in eighty of which is spelled unlike the others.
+    docs = spark.range(0, 30_000, 1, 4).selectExpr(
+        "id as doc_id", "case when id % 80 = 0 then 'abn' else concat('ab', repeat('c', cast(id % 3 as int))) end as text", "'aa' as lang")
+    profiles = learn_languages(docs)
+    scores = {r.text: r.score for r in identify_languages(docs.limit(100), profiles).join(docs, "doc_id").collect()}
+    assert min(scores, key=scores.get) == "abn"
+    assert least_scores(docs, profiles)["aa", 2] == pytest.approx(LEAST_SHARE * scores["abn"], abs=1e-4)
+
+
 def test_lattice_sums_over_all_segmentations(model):
     pieces = read_pieces(model)
     weight = {(int(h), bool(f)): w for h, f, w in zip(pieces.hashes, pieces.first, pieces.weights)}
