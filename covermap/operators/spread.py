@@ -8,12 +8,14 @@ the distance. A second one reads only the sites in the cubes within that bound.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermap.config import EARTH_RADIUS_M, TRACKED_SPECIES
 from covermap.functions.columns import degrees
-from covermap.operators.clean import visited_rows
+from covermap.operators.clean import dedupe_records, drop_unvisited, registered_regions
 from covermap.operators.reshape import species_stack
 from covermap.operators.spatial import haversine_m
 from covermap.session import checkpoint_dir
@@ -27,10 +29,15 @@ LEVELS = 11
 def first_presence(records: DataFrame, registry: DataFrame, species: tuple[str, ...] = TRACKED_SPECIES) -> DataFrame:
     """Per registered region, species and site where it was ever found: first survey with it, first
     survey of the site at all, and the site's mean position."""
-    rows = visited_rows(records, registry, ["region", "site", "survey_number", "lat_dd", "long_dd", *species])
-    rows = rows.dropna(subset=["site", "survey_number"]).withColumns({"lat": degrees("lat_dd"), "lon": degrees("long_dd")})
+    rows = registered_regions(drop_unvisited(records), registry).dropna(subset=["site", "survey_number"])
+    lat, lon = degrees("lat_dd"), degrees("long_dd")
+    found = [F.when(~F.isnan(s) & (F.col(s) > 0), F.lit(1 << i)).otherwise(F.lit(0)) for i, s in enumerate(species)]
+    # Narrow before the shuffle: one number tells which species a row has.
+    rows = dedupe_records(rows.withColumns({"lat": lat, "lon": lon, "found": reduce(Column.__add__, found)}),
+                          ["region", "site", "survey_number", "lat", "lon", "found"])
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    firsts = [F.min(F.when(~F.isnan(s) & (F.col(s) > 0), F.col("survey_number"))).cast("double").alias(s) for s in species]
+    firsts = [F.min(F.when(F.col("found").bitwiseAND(F.lit(1 << i)) != 0, F.col("survey_number"))).cast("double").alias(s)
+              for i, s in enumerate(species)]
     sites = rows.groupBy("region", "site").agg(
         F.min("survey_number").alias("first_visit"), F.avg(F.when(located, F.col("lat"))).alias("lat"),
         F.avg(F.when(located, F.col("lon"))).alias("lon"), *firsts)
@@ -60,16 +67,17 @@ def nearest_earlier(new: DataFrame, held: DataFrame, smallest: float = SMALLEST_
     level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
     at_levels = lambda df: df.select("*", level).select("*", *_cube(edge))
     cubes = at_levels(held).groupBy(*group, "level", *cube).agg(F.min("survey_number").alias("earliest"))
-    # Two sites in one cube are less than twice its edge apart, and within that lie only the cube
-    # of twice the edge and its neighbours.
+    # Two sites in one cube are less than 1.75 times its edge apart. Cubes of three times the edge
+    # hold what lies within that in about ten of them.
+    reach, wide = 1.75 * edge, 3 * edge
     bounded = (at_levels(new).join(cubes, [*group, "level", *cube]).filter("earliest < survey_number")
                .groupBy(*key).agg(F.min("level").alias("level")))
-    step = lambda name: F.explode(F.array(*[F.lit(i) for i in (-1, 0, 1)])).alias(name)
-    asked = new.join(bounded, key).select(*key, "survey_number", "lat", "lon", "level", *_cube(2 * edge))
-    for axis in cube:
-        asked = asked.select("*", step("step")).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
+    asked = new.join(bounded, key).select(*key, "survey_number", "lat", "lon", "level", "x", "y", "z")
+    for axis in "xyz":
+        within = F.sequence(F.floor((F.col(axis) - reach) / wide), F.floor((F.col(axis) + reach) / wide))
+        asked = asked.select("*", F.explode(within).alias(f"c{axis}")).drop(axis)
     options = held.select(*group, F.col("survey_number").alias("held_since"), F.col("lat").alias("held_lat"),
-                          F.col("lon").alias("held_lon"), "x", "y", "z", level).select("*", *_cube(2 * edge)).drop("x", "y", "z")
+                          F.col("lon").alias("held_lon"), "x", "y", "z", level).select("*", *_cube(wide)).drop("x", "y", "z")
     metres = haversine_m(F.col("lat"), F.col("lon"), F.col("held_lat"), F.col("held_lon"))
     return (asked.join(options, [*group, "level", *cube]).filter("held_since < survey_number")
             .groupBy(*key).agg(F.min(metres).alias("nearest_m")))

@@ -126,3 +126,11 @@ def test_spread_has_no_all_pairs_join(spark, data_root):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     ok, message = compare(found, folder, duckdb_statements()["species_spread"])
     assert ok, message
+
+
+def test_spread_shuffles_no_covers(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    sites = spread.first_presence(tables.sav_records(spark, folder), tables.cell_registry(spark, folder))
+    plan = sites._jdf.queryExecution().executedPlan().toString()
+    distinct = [line for line in plan.splitlines() if "keys=[record_id" in line]
+    assert distinct and not any("chara" in line for line in distinct)
