@@ -399,12 +399,21 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``documents``, with all their columns, less near duplicates: of each group of
     ``similar_documents``, the document with the smallest doc_id stays. Where ids repeat or are
-    null, rows are told apart by their place in the table, and the first of each group stays."""
+    null, rows are told apart by their place in the table: the first with that id stays, and a row
+    without an id only if its whole group has none."""
     ids = documents.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
-    if ids[0] == ids[1]:
+    distinct = ids[0] == ids[1]
+    if distinct:
         rows = documents.withColumn("__row", F.col("doc_id").cast("long"))
     else:
         rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()))
     groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), shingle_words, percent)
-    dropped = stored(groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__row")))
+    if distinct:
+        dropped = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("__row"))
+    else:
+        members = stored(groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row"))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row"))
+        kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
+        dropped = members.select("__row").join(kept, "__row", "left_anti")
+    dropped = stored(dropped)
     return rows.join(dropped, "__row", "left_anti").select(*documents.columns)
