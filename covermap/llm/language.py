@@ -208,8 +208,9 @@ def least_scores(documents: DataFrame, profiles: LanguageProfiles) -> dict[tuple
     known = documents.select("text", F.col("lang").alias("known")).filter("known is not null and text is not null")
     numbered = known.select(F.array("known", _band(F.col("text")).cast("string")).alias("kind"), "text")
     scored = in_tasks(numbered, partial(_score_labelled, profiles=profiles), "known string, band int, score double")
-    step = F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS
-    rows = scored.groupBy("known", "band").agg(F.percentile(step, 0.01).alias("low")).collect()
+    steps = scored.withColumn("step", F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS)
+    low = F.expr("percentile_disc(0.01) WITHIN GROUP (ORDER BY step)")
+    rows = steps.groupBy("known", "band").agg(low.alias("low")).collect()
     return {(row.known, row.band): LEAST_SHARE * row.low for row in rows}
 
 
