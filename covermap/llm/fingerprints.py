@@ -18,6 +18,7 @@ from covermap.session import ship_package
 
 SHINGLE_WORDS = 5
 SIZE = 128
+ROWS_AT_ONCE = 512
 
 
 def sketch(shingles: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -77,19 +78,33 @@ def fingerprint_column(spark: SparkSession, text: Column | str, shingle_words: i
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([to_text(s) for s in sketches(texts.to_pylist(), shingle_words, size)], pa.string())
+        # Few rows at a time, so that a large batch isn't held twice.
+        parts = (texts.slice(at, ROWS_AT_ONCE).to_pylist() for at in range(0, len(texts), ROWS_AT_ONCE))
+        return pa.array([to_text(s) for part in parts for s in sketches(part, shingle_words, size)], pa.string())
 
     return fingerprints(text)
 
 
-def resemblance_column(spark: SparkSession, a: Column | str, b: Column | str, size: int = SIZE) -> Column:
-    """Estimated Jaccard similarity of the shingle sets behind two fingerprints, 0 to 1. A
-    missing fingerprint counts as empty."""
-    ship_package(spark)
+def _hashes(fingerprint: Column) -> Column:
+    """The hashes behind a fingerprint in ascending order, as hexadecimal texts."""
+    return F.regexp_extract_all(F.hex(F.unbase64(F.coalesce(fingerprint, F.lit("")))), F.lit("(.{16})"), 1)
 
-    @F.arrow_udf("double")
-    def resemblances(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array([resemblance(from_text(x or ""), from_text(y or ""), size)
-                         for x, y in zip(first.to_pylist(), second.to_pylist())], pa.float64())
 
-    return resemblances(a, b)
+def resemblance_column(spark: SparkSession, a: Column | str, b: Column | str, size: int = SIZE) -> Column:
+    """Estimated Jaccard similarity of the shingle sets behind two fingerprints, 0 to 1, as
+    :func:`resemblance` gives it. A missing fingerprint counts as empty.
+
+    Spark's own functions suffice, so no Python workers run beside those that fingerprint. The
+    hashes are in order: of the union's members up to the n-th shared hash, its places in both
+    sets count all, and n of them twice.
+    """
+    def of_sets(sets: Column) -> Column:
+        x, y = sets["x"], sets["y"]
+        shared = F.array_intersect(x, y)
+        among_least = F.filter(shared, lambda h, i: F.array_position(x, h) + F.array_position(y, h) - i - 1 <= size)
+        union = F.least(F.lit(size), F.size(x) + F.size(y) - F.size(shared))
+        return F.when(union == 0, 1.0).otherwise(F.size(among_least) / union)
+
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    # A lambda's variable holds the two sets, which would be taken apart again at each use otherwise.
+    return F.get(F.transform(F.array(F.struct(_hashes(a).alias("x"), _hashes(b).alias("y"))), of_sets), 0)

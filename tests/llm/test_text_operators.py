@@ -67,6 +67,17 @@ def test_fingerprints_estimate_and_merge():
     assert fingerprints.resemblance(nothing, nothing) == 1 and fingerprints.resemblance(nothing, word) == 0
 
 
+def test_resemblance_of_columns_needs_no_python_workers(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [None, "", "word", " ".join(words[:60]), " ".join(words[:90]), " ".join(words[:300]), " ".join(words[20:]), " ".join(words)]
+    marks = [fingerprints.to_text(s) for s in fingerprints.sketches(texts)] + [None]
+    pairs = spark.createDataFrame([(a, b) for a in marks for b in marks], "a string, b string")
+    got = pairs.select("a", "b", fingerprints.resemblance_column(spark, "a", "b").alias("near"))
+    for a, b, near in got.collect():
+        assert near == fingerprints.resemblance(*(fingerprints.from_text(x or "") for x in (a, b)))
+    assert "EvalPython" not in got._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("chunk,overlap", [(40, 4), (300, 16)])
 def test_spliced_counts_equal_those_of_the_whole_text(model, chunk, overlap):
     whole, spliced = PieceCounter(model), PieceCounter(model, chunk, overlap)
