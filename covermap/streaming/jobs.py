@@ -12,16 +12,19 @@ No watermark is used: late rows are never dropped.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from covermap.config import MAX_SCORE, TRACKED_SPECIES
 from covermap.functions.columns import is_visited, nan_to_null, not_visited, utc_date
 from covermap.operators import clean, ranking, reshape, summary
 from covermap.session import STATE_ON_DISK
 from covermap.sources import tables, workbooks
-from covermap.sources.sinks import read_runs, rebalanced, write_partitioned, write_run
+from covermap.sources.sinks import read_runs, rebalanced, write_run
 
 DEFAULT_FILES_PER_TRIGGER = 16
 
@@ -73,25 +76,30 @@ def survey_stream_ingest(spark: SparkSession, source: str, target: str, checkpoi
     return _run(spark, writer, available_now)
 
 
-def merge_keyed(batch: DataFrame, path: str, keys: list[str], replaced: DataFrame | None = None) -> DataFrame:
-    """Replace the stored rows of the keys in ``batch`` (or in ``replaced``) with the batch rows
-    and return the whole table.
+def merge_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the stored rows of the keys in ``batch`` with the batch rows.
 
     Update-mode output carries each group's full current values, so repeating a batch writes the
     same table. Each merge writes a run of its own and leaves the last one in place until it is
-    complete: a crash at any moment loses nothing. For tables bounded by surveys, sites or days.
+    complete: a crash at any moment loses nothing. For tables bounded by surveys or days.
     """
     spark = batch.sparkSession
     merged, known = batch, read_runs(spark, path, batch.schema)
     if known is not None:
-        updated = (batch if replaced is None else replaced).select(*[F.col(k).alias(f"__{k}") for k in keys])
+        updated = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
         cond = None
         for k in keys:
             c = known[k].eqNullSafe(updated[f"__{k}"])
             cond = c if cond is None else cond & c
         merged = known.join(updated, cond, "left_anti").unionByName(batch)
-    write_run(merged, path)
-    return read_runs(spark, path, batch.schema)
+    write_run(merged, path, partition_by=None)
+
+
+def newest(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Of the rows with equal ``keys`` (nulls are equal), one with the greatest ``version``."""
+    rest = [c for c in rows.columns if c not in (*keys, version)]
+    last = F.max(F.struct(version, *rest)).alias("last")
+    return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"last.{c}").alias(c) for c in (*rest, version)])
 
 
 def survey_statistics_stream(rows: DataFrame, species=TRACKED_SPECIES) -> DataFrame:
@@ -171,7 +179,7 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
     def rebuild() -> None:
         stats, presence = (read_runs(spark, paths[name], agg.schema) for name, agg in kept.items())
         if stats is not None and presence is not None:
-            write_run(summary_from_state(stats, presence), out)
+            write_run(summary_from_state(stats, presence), out, partition_by=None)
 
     def merge_into(name: str):
         def process(batch: DataFrame, epoch_id: int) -> None:
@@ -206,24 +214,34 @@ def streaming_dominant_species(spark: SparkSession, source: str, registry: DataF
                                checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
                                available_now: bool = True):
     """Maintain the dominant species per site and display month. A stateful aggregation keeps,
-    per site and survey, the best candidate, total cover and date counts (update mode); the
-    changed parts replace their stored rows, and the regions a batch touched are re-picked
-    from those narrow parts and replaced in the output, so a late row that moves a survey's
-    display month or changes a pick retracts the superseded rows."""
+    per site and survey, the best candidate, total cover and date counts (update mode). Each
+    batch adds the parts it changed to the stored ones. Once the input is consumed, or after each
+    batch of a stream that goes on, the newest part of each site and survey stays and the whole
+    output is picked from those, so a late row that moves a survey's display month or changes a
+    pick retracts the superseded rows."""
     rows = clean.registered_regions(sheet_row_stream(spark, source, files_per_trigger), registry)
     rows = clean.drop_unlocated(clean.drop_unvisited(rows)).dropDuplicates(["record_id"])
     partials = ranking.site_survey_partials(rows)
+    stored = StructType([*partials.schema.fields, StructField("written", LongType())])
+
+    def rebuild() -> None:
+        parts = read_runs(spark, f"{state}/parts", stored)
+        if parts is None:
+            return
+        write_run(newest(parts, ranking.SITE_SURVEY, "written"), f"{state}/parts", partition_by=None)
+        write_run(ranking.dominant_from_partials(read_runs(spark, f"{state}/parts", stored)), out, partition_by=None)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        # Landed first, so that the stream's state is read once.
-        changed = write_partitioned(batch, f"{state}/changed")
-        touched = changed.select("region").distinct()
-        parts = merge_keyed(changed, f"{state}/parts", ranking.SITE_SURVEY).join(touched, "region", "left_semi")
-        merge_keyed(ranking.dominant_from_partials(parts), out, ["region"], replaced=touched)
+        write_run(batch.withColumn("written", F.lit(time.time_ns())), f"{state}/parts", partition_by=None, adds=True)
+        if not available_now:
+            rebuild()
 
     writer = (partials.writeStream.outputMode("update").foreachBatch(process)
               .option("checkpointLocation", checkpoint))
-    return _run(spark, writer, available_now)
+    query = _run(spark, writer, available_now)
+    if available_now:
+        rebuild()
+    return query
 
 
 def arrival_counts(rows: DataFrame, late_days: int = 60) -> DataFrame:

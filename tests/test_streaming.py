@@ -119,3 +119,16 @@ def test_state_is_on_disk_and_conflicts_are_named(spark, scratch):
     land(landing, "part-1.parquet", [dict(rows[7], record_id=20, chara=3.0)])
     with pytest.raises(Exception, match="agree except in tracked covers.*'site': 'B', 'survey_number': 2"):
         jobs.streaming_species_summary(own, landing, registry, *paths)
+
+
+def test_dominant_species_are_picked_once_for_all_batches(spark, scratch):
+    landing, state, out = (os.path.join(scratch, name) for name in ("landing", "state", "out"))
+    registry = spark.createDataFrame(fixtures.registry_rows(), tables.CELL_REGISTRY_SCHEMA)
+    for i, rows in enumerate(batches()):
+        land(landing, f"part-{i}.parquet", rows)
+    jobs.streaming_dominant_species(spark, landing, registry, state, out, os.path.join(scratch, "checkpoint"), files_per_trigger=1)
+    assert len([name for name in os.listdir(out) if name.startswith("run-")]) == 1
+    expect = ranking.dominant_species(spark.createDataFrame(all_rows(), tables.SAV_RECORDS_SCHEMA), registry)
+    got = read_runs(spark, out, expect.schema)
+    ok, msg = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expect.collect()])
+    assert ok, msg
