@@ -26,14 +26,17 @@ from covermap.session import STATE_ON_DISK
 from covermap.sources import tables, workbooks
 from covermap.sources.sinks import read_runs, rebalanced, write_run
 
-DEFAULT_FILES_PER_TRIGGER = 16
+BATCH_BYTES = 2 << 30
+UPLOADS_PER_BATCH = 16
 
 
-def sheet_row_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def sheet_row_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed sheet rows as a stream; ``source`` is a folder or glob of Parquet files in the
-    ``sav_records`` layout. Files are taken oldest first, ``files_per_trigger`` at a time."""
+    ``sav_records`` layout. Files are taken oldest first, ``files_per_trigger`` or else
+    ``BATCH_BYTES`` at a time: each batch opens all state anew, so many small files share one."""
+    size = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (spark.readStream.schema(tables.SAV_RECORDS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option(*size)
             .option("latestFirst", "false")
             .parquet(source))
 
@@ -67,7 +70,7 @@ def typed_stream_rows(rows: DataFrame) -> DataFrame:
 
 
 def survey_stream_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, available_now: bool = True):
+                         files_per_trigger: int | None = None, available_now: bool = True):
     """Stream sheet rows into the typed survey table exactly once: stateful dedupe on
     record_id and the transactional file sink (its log commits each batch once)."""
     rows = sheet_row_stream(spark, source, files_per_trigger).dropDuplicates(["record_id"])
@@ -160,7 +163,7 @@ def summary_from_state(stats: DataFrame, presence: DataFrame, species=TRACKED_SP
 
 
 def streaming_species_summary(spark: SparkSession, source: str, registry: DataFrame, state: str, out: str,
-                              checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+                              checkpoint: str, files_per_trigger: int | None = None,
                               available_now: bool = True):
     """Keep the per-survey species summary current with two stateful streaming aggregations:
     species statistics over rows deduplicated by record_id, and presence over distinct visit
@@ -211,7 +214,7 @@ def streaming_species_summary(spark: SparkSession, source: str, registry: DataFr
 
 
 def streaming_dominant_species(spark: SparkSession, source: str, registry: DataFrame, state: str, out: str,
-                               checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+                               checkpoint: str, files_per_trigger: int | None = None,
                                available_now: bool = True):
     """Maintain the dominant species per site and display month. A stateful aggregation keeps,
     per site and survey, the best candidate, total cover and date counts (update mode). Each
@@ -256,7 +259,7 @@ def arrival_counts(rows: DataFrame, late_days: int = 60) -> DataFrame:
 
 
 def streaming_arrival_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                             files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, available_now: bool = True):
+                             files_per_trigger: int | None = None, available_now: bool = True):
     """Landing monitor: a stateful streaming aggregation in update mode. Each batch emits the
     current totals of the (region, day) groups it changed; they replace the stored rows of
     those groups, so re-running a batch writes the same values."""
@@ -270,14 +273,14 @@ def streaming_arrival_counts(spark: SparkSession, source: str, out: str, checkpo
     return _run(spark, writer, available_now)
 
 
-def workbook_upload_stream(spark: SparkSession, source: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def workbook_upload_stream(spark: SparkSession, source: str, files_per_trigger: int = UPLOADS_PER_BATCH) -> DataFrame:
     """Upload rows (``workbook_files`` layout) as a stream of new files."""
     return (spark.readStream.schema(tables.UPLOADS_SCHEMA)
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
 def workbook_stream_ingest(spark: SparkSession, source: str, landing: str, rejected: str, checkpoint: str,
-                           files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER, available_now: bool = True):
+                           files_per_trigger: int = UPLOADS_PER_BATCH, available_now: bool = True):
     """Ingest uploads as they land: parsed rows are written one partition per upload
     (replaced, never duplicated, if an upload is seen again) and unreadable uploads are
     listed once in the rejected table, also one partition per upload."""

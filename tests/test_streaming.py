@@ -121,6 +121,16 @@ def test_state_is_on_disk_and_conflicts_are_named(spark, scratch):
         jobs.streaming_species_summary(own, landing, registry, *paths)
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i in range(20):
+        day = dt.date(2020, 1, 1 + i)
+        land(landing, f"part-{i:02}.parquet", [fixtures.record(i, f"R{i}", 1, day, "Visited", 26.6, -80.4, [1] * 8)])
+    query = jobs.streaming_arrival_counts(spark, landing, out, os.path.join(scratch, "checkpoint"))
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    assert spark.read.parquet(f"{out}/run-*").groupBy().sum("n_rows").first()[0] == 20
+
+
 def test_dominant_species_are_picked_once_for_all_batches(spark, scratch):
     landing, state, out = (os.path.join(scratch, name) for name in ("landing", "state", "out"))
     registry = spark.createDataFrame(fixtures.registry_rows(), tables.CELL_REGISTRY_SCHEMA)
