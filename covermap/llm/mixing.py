@@ -33,6 +33,8 @@ EVIDENCE = (20.0, 40.0)
 # Evidence that one word in twenty reaches by chance.
 CHANCE = 3.84
 PENALTY = 0.3
+# Words that the driver works on at a time while it learns.
+SLICE = 1 << 20
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[97:123] = _IS_LETTER[128:] = True
@@ -94,10 +96,19 @@ def fit_classifier(features: list[np.ndarray], domains: list[str], counts: dict[
     return _fit(features, wanted, stands_for, names, min(EVIDENCE, key=misfit))
 
 
-def _evidence(doc_domain: np.ndarray, word: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
+def _slices(features: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The documents in slices of about ``SLICE`` words: their places, and for each word its document,
+    counted within the slice, and itself. What is computed for each word then never exists for all at once."""
+    sizes = np.array([len(f) for f in features], int)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE)) + 1
+    for begin, end in zip([0, *cuts], [*cuts, len(features)]):
+        if sizes[begin:end].any():
+            yield slice(begin, end), np.repeat(np.arange(end - begin), sizes[begin:end]), np.concatenate(features[begin:end]).astype(int)
+
+
+def _evidence(inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How surely each word is more or less frequent in a domain than elsewhere: the log-likelihood
-    ratio of its documents in the domain against chance."""
-    inside = np.stack([np.bincount(word[doc_domain == k], minlength=n_words) for k in range(len(sizes))], 1).astype(float)
+    ratio of its documents ``inside`` each domain against chance."""
     total = inside.sum(axis=1, keepdims=True)
     chance = total * sizes / max(sizes.sum(), 1)
     gain = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
@@ -110,27 +121,38 @@ def _fit(features: list[np.ndarray], wanted: np.ndarray, stands_for: np.ndarray,
     by half at ``evidence``; words that chance explains have none."""
     k = len(names)
     sizes = np.bincount(wanted, minlength=k)
-    doc = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used, word = np.unique(np.concatenate([*features, np.empty(0, np.int32)]), return_inverse=True)
-    found = _evidence(wanted[doc], word, sizes, len(used))
+    inside = np.zeros((BUCKETS, k), np.int32)
+    for docs, doc, word in _slices(features):
+        for d in range(k):
+            inside[:, d] += np.bincount(word[wanted[docs][doc] == d], minlength=BUCKETS)
+    used = np.flatnonzero(inside.any(axis=1))
+    found = _evidence(inside[used].astype(float), sizes)
     telling = found.max(axis=1, initial=0) > CHANCE
-    doc, word = doc[telling[word]], (np.cumsum(telling) - 1)[word[telling[word]]]
     used, say = used[telling], found[telling] ** 2 / (found[telling] ** 2 + evidence**2)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    features = [p[p >= 0] for p in (place[f] for f in features)]
     share = sizes * stands_for / max((sizes * stands_for).sum(), 1)
     bias = np.log(share + 1e-9)
     importance = (stands_for * sizes.sum() / max((sizes * stands_for).sum(), 1))[wanted]
     weights = np.zeros((len(used), k))
     squares = np.ones_like(weights)
     for _ in range(steps if len(used) else 0):
-        logits = np.stack([np.bincount(doc, (weights[:, d] * say[:, d])[word], len(features)) for d in range(k)], 1) + bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = odds / odds.sum(axis=1, keepdims=True)
-        error[np.arange(len(features)), wanted] -= 1
-        error *= importance[:, None]
-        for d in range(k):
-            slope = np.bincount(word, error[doc, d], len(used)) * say[:, d] + PENALTY * weights[:, d]
-            squares[:, d] += slope**2
-            weights[:, d] -= 0.5 * slope / np.sqrt(squares[:, d])
+        scores = np.ascontiguousarray((weights * say).T)
+        slope = np.zeros_like(scores)
+        for docs, doc, word in _slices(features):
+            n = docs.stop - docs.start
+            lengths = np.bincount(doc, minlength=n)
+            logits = np.stack([np.bincount(doc, scores[d][word], n) for d in range(k)], 1) + bias
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            error = odds / odds.sum(axis=1, keepdims=True)
+            error[np.arange(n), wanted[docs]] -= 1
+            error *= importance[docs, None]
+            for d in range(k):
+                slope[d] += np.bincount(word, np.repeat(error[:, d], lengths), len(used))
+        slope = slope.T * say + PENALTY * weights
+        squares += slope**2
+        weights -= 0.5 * slope / np.sqrt(squares)
     spread = np.zeros((BUCKETS, k), np.float32)
     spread[used] = weights * say
     return DomainClassifier(names, spread, bias)
@@ -155,8 +177,9 @@ def learn_domains(documents: DataFrame, labels: DataFrame, domains: Iterable[str
     chosen = stored(labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample)
                     .select(F.col("doc_id").alias("labelled"), "domain"))
     texts = documents.join(chosen, F.col("doc_id") == F.col("labelled")).select("text", "domain")
-    rows = in_tasks(texts, _sample_features, "features binary, domain string").toPandas().sort_values(["domain", "features"])
-    return fit_classifier([np.frombuffer(f, np.int32) for f in rows["features"]], list(rows["domain"]), counts)
+    rows = in_tasks(texts, _sample_features, "features binary, domain string").toArrow()
+    rows = rows.sort_by([("domain", "ascending"), ("features", "ascending")])
+    return fit_classifier([np.frombuffer(f.as_buffer(), np.int32) for f in rows["features"]], rows["domain"].to_pylist(), counts)
 
 
 def _classify(batches: Iterator[pa.RecordBatch], classifier: DomainClassifier):

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from covermap.llm import ngram_join
+from covermap.llm import mixing, ngram_join
 from covermap.llm.chat import format_conversations, learned_text, read_turns
 from covermap.llm.components import connected_components
 from covermap.llm.decontamination import common_subsequence, find_benchmark_items
@@ -274,3 +276,23 @@ def test_mixing_follows_the_labels(spark):
     assert len(got) == 401 and sum(r.domain == ("bad" if r.doc_id % 4 == 0 else "good") for r in unseen) > 90
     mean = lambda domain: sum(r.rate for r in unseen if r.domain == domain) / sum(r.domain == domain for r in unseen)
     assert mean("bad") < 0.5 < mean("good")
+
+
+def test_learning_domains_needs_little_more_memory_than_its_words(monkeypatch):
+    # Made-up documents: common words, and ten that tell their domain.
+    rng = np.random.default_rng(5)
+    domains = ["good", "poor"] * 400
+    features = [np.unique(np.append(rng.integers(100, 9000, 3000), rng.integers(0, 10, 3) + 10 * (d == "poor"))).astype(np.int32)
+                for d in domains]
+    whole = mixing.fit_classifier(features, domains, {"good": 400, "poor": 400})
+    monkeypatch.setattr(mixing, "SLICE", 1 << 15, raising=False)
+    monkeypatch.setattr(mixing, "BUCKETS", 9000)
+    tracemalloc.start()
+    try:
+        sliced = mixing.fit_classifier(features, domains, {"good": 400, "poor": 400})
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sum(f.nbytes for f in features)
+    assert np.allclose(sliced.weights, whole.weights[:9000], atol=1e-6)
+    assert all(sliced.posteriors(f).argmax() == (d == "poor") for f, d in zip(features, domains))
