@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from covermap.operators import ranking
+from covermap.plans.figures import region_figure_batch
 from covermap.plans.visits import merge_visit_batch
 from covermap.sources.sinks import read_runs, write_partitioned
+from fixtures import golden_records, write_tables
 
 
 def test_rows_that_left_the_input_are_gone(spark, scratch):
@@ -29,3 +32,12 @@ def test_merging_the_same_visits_twice_changes_nothing(spark, data_root, scratch
     rows = spark.read.parquet(f"{data_root}/sf0.001/sav_records.parquet").limit(300)
     once = merge_visit_batch(spark, rows, f"{scratch}/log").collect()
     assert sorted(map(str, merge_visit_batch(spark, rows, f"{scratch}/log").collect())) == sorted(map(str, once))
+
+
+def test_a_batch_of_figures_labels_the_sites_once(spark, scratch, monkeypatch):
+    labelled, label = [], ranking.labelled_sites
+    monkeypatch.setattr(ranking, "labelled_sites", lambda *args, **kwargs: labelled.append(args) or label(*args, **kwargs))
+    write_tables(spark, scratch, golden_records())
+    rows = {r.figure: r.n_rows for r in region_figure_batch(spark, scratch).collect()}
+    assert len(rows) == 6 and rows["SAV_Over_Time"] > 0 and rows["Total_SAV_Over_Time"] > 0
+    assert len(labelled) == 1
